@@ -25,6 +25,7 @@ from ledgerline.operators.ranking import (
     top_k,
     top_k_per_key,
 )
+from ledgerline.operators.sampling import bernoulli_sample
 from ledgerline.plans import sqltext as q
 from ledgerline.plans.gold import latest_sales
 from ledgerline.plans.silver import clean_to_silver
@@ -235,6 +236,17 @@ def approx_distinct_addresses_by_region(
     )
 
 
+def region_stratified_sample(
+    spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20240101
+) -> DataFrame:
+    """About ``fraction`` of the raw rows of every delivered region text, for manual review.
+
+    Rows are kept independently, so each region's sample size stays within a few standard
+    deviations of ``fraction`` times its row count; the same seed gives the same rows.
+    """
+    return bernoulli_sample(_raw(spark, data_dir), fraction, seed)
+
+
 # Reference SQL (DuckDB, over views named like the tables) -----------------------------------
 
 _RISK = q.clean_measure("risk_score")

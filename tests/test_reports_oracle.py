@@ -44,3 +44,18 @@ def test_gold_tables_keep_their_order(spark, sf_dir, duck):
     got2 = [tuple(r) for r in gold.gold_top_latest_sales(spark, sf_dir).collect()]
     want2 = [tuple(r) for r in duck.execute(gold.GOLD_TOP_LATEST_SALES_SQL).fetchall()]
     assert got2 == want2
+
+
+def test_stratified_sample_bounds(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{sf_dir}/txn_raw.parquet")
+    sample = analytics.region_stratified_sample(spark, sf_dir)
+    n = {r.location_region: r["count"] for r in raw.groupBy("location_region").count().collect()}
+    k = {r.location_region: r["count"] for r in sample.groupBy("location_region").count().collect()}
+    for region, rows in n.items():
+        assert abs(k.get(region, 0) - 0.01 * rows) <= 4 * (0.01 * rows) ** 0.5 + 2
+    assert sample.schema == raw.schema
+    assert spark_rows(sample) == spark_rows(analytics.region_stratified_sample(spark, sf_dir))
+    assert sample.exceptAll(raw).count() == 0
+    assert sample.where(F.col("txn_id").isNull()).count() == 0
