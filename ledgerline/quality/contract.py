@@ -161,19 +161,18 @@ def validate(df: DataFrame, rules: Sequence[Rule], suite_name: str | None = None
     return base.select(F.inline(F.array(*structs))).select(*RESULT_COLUMNS)
 
 
-def validate_by(df: DataFrame, rules: Sequence[Rule], keys: Sequence[str | Column]) -> DataFrame:
-    """Row-rule counts per group of ``keys``: one row per (group, row rule).
+def row_rule_aggregates(df: DataFrame, rules: Sequence[Rule]) -> tuple[list[Column], list[Column]]:
+    """The aggregate columns of a suite's row rules and the per-rule result structs over them.
 
-    Columns: the keys, ``rule_index``, ``column_name``, ``element_count``, ``missing_count``,
-    ``unexpected_count``, ``success``. Rules on absent columns give null counts and fail.
+    Aggregating ``df`` (whole or grouped) with the first list gives one wide row per group; the
+    second list, selected through ``inline(array(...))``, turns it into one row per row rule with
+    ``rule_index, column_name, element_count, missing_count, unexpected_count, success``.
     """
     rules = check_known(list(rules))
     cols = _present(df)
-    row_rules = [r for r in rules if r.is_row_rule]
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     aggs = [F.count(F.lit(1)).alias("__n")]
     structs = []
-    for i, r in enumerate(row_rules):
+    for i, r in enumerate(r for r in rules if r.is_row_rule):
         if r.column_name in cols:
             aggs.append(F.count_if(F.col(r.column_name).isNull()).alias(f"__m{i}"))
             aggs.append(F.count_if(unexpected_predicate(r)).alias(f"__u{i}"))
@@ -191,15 +190,31 @@ def validate_by(df: DataFrame, rules: Sequence[Rule], keys: Sequence[str | Colum
                 ok.alias("success"),
             )
         )
+    return aggs, structs
+
+
+ROW_RESULT_TYPE = (
+    "array<struct<rule_index:int,column_name:string,element_count:bigint,"
+    "missing_count:bigint,unexpected_count:bigint,success:boolean>>"
+)
+
+
+def explode_row_results(wide: DataFrame, structs: list[Column], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per (group, row rule) from the wide aggregate of :func:`row_rule_aggregates`."""
+    items = F.array(*structs) if structs else F.array().cast(ROW_RESULT_TYPE)
+    return wide.select(*keys, F.inline(items))
+
+
+def validate_by(df: DataFrame, rules: Sequence[Rule], keys: Sequence[str | Column]) -> DataFrame:
+    """Row-rule counts per group of ``keys``: one row per (group, row rule).
+
+    Columns: the keys, ``rule_index``, ``column_name``, ``element_count``, ``missing_count``,
+    ``unexpected_count``, ``success``. Rules on absent columns give null counts and fail.
+    """
+    aggs, structs = row_rule_aggregates(df, rules)
+    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     grouped = df.groupBy(*key_cols).agg(*aggs)
-    key_names = grouped.columns[: len(key_cols)]
-    if not structs:
-        empty = (
-            "array<struct<rule_index:int,column_name:string,element_count:bigint,"
-            "missing_count:bigint,unexpected_count:bigint,success:boolean>>"
-        )
-        return grouped.select(*key_names, F.inline(F.array().cast(empty)))
-    return grouped.select(*key_names, F.inline(F.array(*structs)))
+    return explode_row_results(grouped, structs, grouped.columns[: len(key_cols)])
 
 
 def verdict(results: DataFrame, suite_name: str) -> DataFrame:

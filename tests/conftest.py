@@ -14,6 +14,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 TABLES = ("txn_raw", "txn_changes", "landing_manifest", "dq_rules")
 
 
@@ -33,6 +34,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.executorEnv.PYTHONPATH", REPO)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoint)
         .getOrCreate()
