@@ -13,7 +13,7 @@ step and the plan stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
@@ -88,8 +88,8 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 300,
+    tol: float = 1e-10,
+    max_iter: int = 500,
 ) -> DataFrame:
     """Stationary PageRank over weighted directed edges.
 
@@ -97,6 +97,10 @@ def pagerank(
     rank along out-edges in proportion to weight; nodes without out-edges spread theirs evenly
     over all nodes; every node also gets ``(1 - damping) / N``. Iterates until the L1 change of
     the rank vector is below ``tol``. Returns ``node, rank`` with ranks summing to 1.
+
+    Edge weights are normalised once and stored partitioned by source, and the rank vector
+    stays partitioned by node, so each step shuffles only the per-target partial sums. Every
+    step is checkpointed, which keeps the plan one step deep.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -116,7 +120,7 @@ def pagerank(
     n = base.count()
     if n == 0:
         return base.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = base.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = base.withColumn("rank", F.lit(1.0 / n))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
     for _ in range(max_iter):
         contrib = (
@@ -129,12 +133,16 @@ def pagerank(
             .join(contrib, F.col("node") == F.col("dst"), "left")
             .select("node", "has_out", "prev",
                     (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
-            .checkpoint()
         )
-        stats = new.agg(
+        # The step's change and dangling mass are observed while it is checkpointed, so each
+        # step costs one job.
+        obs = Observation()
+        new = new.observe(
+            obs,
             F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
-        ).collect()[0]
+        ).checkpoint()
+        stats = obs.get
         ranks = new.drop("prev")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:

@@ -8,8 +8,8 @@ id, so a replayed batch overwrites its own output instead of adding to it.
 
 Stateful jobs keep their state in the checkpoint's state store: running aggregates for the
 contract counts and region means, the latest sale per address as a ``max`` over an ordered
-struct (a late, older row can never replace a newer one), and a per-transaction flag for
-first-delivery dedupe. Aggregates that must be re-ranked as a whole (the top three latest
+struct (a late, older row can never replace a newer one), and each transaction's earliest
+delivery for first-delivery dedupe. Aggregates that must be re-ranked as a whole (the top three latest
 sales) are published as versioned snapshots, one per batch.
 
 A query can run continuously (``trigger={"processingTime": "1 minute"}``) or catch up on
@@ -18,14 +18,10 @@ demand (the default ``{"availableNow": True}``) in batches of ``files_per_batch`
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.functions.cleaning import clean_measure
 from ledgerline.functions.timecols import epoch_to_date, epoch_to_event_time, epoch_to_time, valid_epoch
@@ -241,39 +237,58 @@ def start_top_latest_sales(
 # First-delivery dedupe ------------------------------------------------------------------------
 
 
-def _first_delivery_state(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["landed_at", "source_file"], kind="stable").head(1)
-    state.update((True,))
-    yield first
+def _arrival() -> F.Column:
+    return F.struct(F.unix_micros("landed_at").alias("us"), F.col("source_file").alias("file"))
+
+
+def _after(arrival: F.Column, us: int, file: str) -> F.Column:
+    return (arrival["us"] > F.lit(us)) | ((arrival["us"] == F.lit(us)) & (arrival["file"] > F.lit(file)))
 
 
 def start_dedupe(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Emit each transaction's first delivery once; later copies are dropped, across restarts.
-
-    Files land in delivery order, so the first batch holding a txn_id holds its first delivery;
-    within that batch the copy with the earliest (landed_at, source_file) wins. The state keeps
-    one flag per emitted txn_id.
+    """Emit each transaction's first delivery exactly once, across batches and restarts.
+
+    The state keeps, per txn_id, its earliest delivery (the smallest ``(landed_at, source_file)``
+    with the whole row) and its latest arrival. Files land in ``(landed_at, file name)`` order, so
+    a txn_id touched by a batch is new exactly when its earliest delivery is later than
+    everything that arrived in earlier batches; each batch records that arrival mark. Rows go to
+    ``<out_dir>/rows/batch=<id>`` and marks to ``<out_dir>/marks/batch=<id>``, both rewritten on
+    replay, so a restarted batch never emits twice.
     """
     stream = landed_stream(spark, landing_dir, files_per_batch)
-    firsts = stream.groupBy("txn_id").applyInPandasWithState(
-        _first_delivery_state,
-        outputStructType=RAW_SCHEMA,
-        stateStructType="emitted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = firsts.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    columns = stream.columns
+    first = F.min(F.struct(_arrival().alias("arrival"), *[F.col(c) for c in columns])).alias("first")
+    latest = F.max(_arrival()).alias("latest")
+    running = stream.groupBy(F.col("txn_id").alias("__key")).agg(first, latest)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        marks = read_parquet_optional(session, f"{out_dir}/marks")
+        previous = None
+        if marks is not None:
+            earlier = marks.where(F.col("batch") < batch_id)
+            previous = earlier.agg(F.max(F.struct("us", "file")).alias("m")).collect()[0]["m"]
+        batch = batch.persist()
+        new = batch if previous is None else batch.where(
+            _after(F.col("first.arrival"), previous["us"], previous["file"]))
+        new.select(*[F.col(f"first.{c}").alias(c) for c in columns]).write.mode("overwrite").parquet(
+            f"{out_dir}/rows/batch={batch_id:012d}")
+        mark = batch.agg(F.max("latest").alias("m")).select("m.us", "m.file")
+        mark.write.mode("overwrite").parquet(f"{out_dir}/marks/batch={batch_id:012d}")
+        batch.unpersist()
+
+    writer = running.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint_dir, trigger)
 
 
+def read_first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows emitted by :func:`start_dedupe`."""
+    return spark.read.parquet(f"{out_dir}/rows").drop("batch")
+
+
 # Quarantine -----------------------------------------------------------------------------------
 
 
@@ -341,6 +356,7 @@ __all__ = [
     "CHANGE_SCHEMA",
     "apply_changes",
     "landed_stream",
+    "read_first_deliveries",
     "read_routed",
     "read_snapshot",
     "run_to_end",
