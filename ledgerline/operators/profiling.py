@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.cleaning import cleaning_outcome, is_missing
+from ledgerline.functions.cleaning import cleaning_outcome
 
 # Value shapes a header CSV reader recognises while inferring types.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -74,6 +74,22 @@ def _as_text(f: T.StructField) -> Column:
     return c.cast("string")
 
 
+# Inferred types from narrowest to widest; a column takes the widest class of its values.
+INFERRED_TYPES = ("IntegerType", "LongType", "DoubleType", "TimestampType", "StringType")
+
+
+def value_type_class(t: Column) -> Column:
+    """Index into :data:`INFERRED_TYPES` of the narrowest type that can hold text ``t``."""
+    is_int_text = t.rlike(INTEGER_PATTERN)
+    return (
+        F.when(is_int_text & t.try_cast("int").isNotNull(), F.lit(0))
+        .when(is_int_text & t.try_cast("bigint").isNotNull(), F.lit(1))
+        .when(t.rlike(DOUBLE_PATTERN), F.lit(2))
+        .when(t.rlike(TIMESTAMP_PATTERN), F.lit(3))
+        .otherwise(F.lit(4))
+    )
+
+
 def infer_csv_types(df: DataFrame) -> DataFrame:
     """The type a header CSV reader would infer for each column from its values printed as text.
 
@@ -81,32 +97,17 @@ def infer_csv_types(df: DataFrame) -> DataFrame:
     32-bit range, else LongType if in 64-bit range, else DoubleType if every value is a decimal
     or exponent number or NaN, else TimestampType if every value is a timestamp, else StringType.
     A column with no values is StringType. Surrounding spaces make a value non-numeric.
+
+    Each value is classified once; the column's type is the widest class among its values,
+    found with one ``max`` per column in a single aggregation.
     """
+    names = F.array(*[F.lit(n) for n in INFERRED_TYPES])
     aggs = []
     structs = []
     for i, f in enumerate(df.schema.fields):
         t = _as_text(f)
         present = t.isNotNull() & (t != "")
-        is_int_text = t.rlike(INTEGER_PATTERN)
-        aggs += [
-            F.count_if(present).alias(f"__v{i}"),
-            F.count_if(present & ~(is_int_text & t.try_cast("int").isNotNull())).alias(f"__ni{i}"),
-            F.count_if(present & ~(is_int_text & t.try_cast("bigint").isNotNull())).alias(f"__nl{i}"),
-            F.count_if(present & ~t.rlike(DOUBLE_PATTERN)).alias(f"__nd{i}"),
-            F.count_if(present & ~t.rlike(TIMESTAMP_PATTERN)).alias(f"__nt{i}"),
-        ]
-        inferred = (
-            F.when(F.col(f"__v{i}") == 0, F.lit("StringType"))
-            .when(F.col(f"__ni{i}") == 0, F.lit("IntegerType"))
-            .when(F.col(f"__nl{i}") == 0, F.lit("LongType"))
-            .when(F.col(f"__nd{i}") == 0, F.lit("DoubleType"))
-            .when(F.col(f"__nt{i}") == 0, F.lit("TimestampType"))
-            .otherwise(F.lit("StringType"))
-        )
+        aggs.append(F.max(F.when(present, value_type_class(t))).alias(f"__c{i}"))
+        inferred = F.coalesce(F.element_at(names, F.col(f"__c{i}") + 1), F.lit("StringType"))
         structs.append(F.struct(F.lit(f.name).alias("column_name"), inferred.alias("inferred_type")))
     return df.agg(*aggs).select(F.inline(F.array(*structs)))
-
-
-def missing_or_token(c: str) -> Column:
-    """Null or the 'none' token in any case: the values cleaning fills with zero."""
-    return is_missing(c)

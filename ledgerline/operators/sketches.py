@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_workers_import
+
 
 def _prune(counts: pd.DataFrame, k: int) -> pd.DataFrame:
     """Keep at most ``k`` counters per group: subtract the (k+1)-th largest, drop the rest."""
@@ -68,6 +70,7 @@ def frequent_items(
     estimate reaches ``min_share`` of the group's total. Estimates are at most
     ``group_total / (k + 1)`` below the true count.
     """
+    ensure_workers_import(items.sparkSession)
     renamed = items.select(F.col(group).cast("long").alias("g"), F.col(value).cast("string").alias("v"))
     partial = renamed.mapInPandas(_summaries(k), "kind string, g long, v string, n long")
     merged = partial.groupBy("kind", "g", "v").agg(F.sum("n").alias("n"))

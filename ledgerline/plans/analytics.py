@@ -180,6 +180,11 @@ def epoch_to_local_datetime(spark: SparkSession, data_dir: str, zone: str = "UTC
     )
 
 
+def epoch_to_new_york_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's event time rendered in America/New_York (daylight saving applied)."""
+    return epoch_to_local_datetime(spark, data_dir, zone="America/New_York")
+
+
 def sale_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's sales numbered from newest (1) to oldest."""
     sales = _raw(spark, data_dir).where(F.col("transaction_type") == "sale")
@@ -328,6 +333,16 @@ SELECT txn_id, source_file,
 FROM txn_raw
 """
 
+_NY = "timezone('America/New_York', to_timestamp({v}))".format(v=q.valid_epoch("timestamp"))
+
+EPOCH_TO_NEW_YORK_DATETIME_SQL = f"""
+SELECT txn_id, source_file,
+       strftime({_NY}, '%Y-%m-%d %H:%M:%S') AS local_datetime,
+       CAST({_NY} AS DATE) AS local_date,
+       strftime({_NY}, '%H:%M:%S') AS local_time
+FROM txn_raw
+"""
+
 LATEST_EVENT_PER_ADDRESS_SQL = f"""
 SELECT receiving_address, txn_id, transaction_type, timestamp, {_AMOUNT} AS amount
 FROM (SELECT *, row_number() OVER (PARTITION BY receiving_address

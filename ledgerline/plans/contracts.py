@@ -33,7 +33,7 @@ from ledgerline.quality.rules import (
     suite_from_table,
     suite_names,
 )
-from ledgerline.session import work_dir
+from ledgerline.session import ensure_workers_import, work_dir
 from ledgerline.sources.files import read_table, write_parquet
 
 RAW_SUITE = "raw_transactions_v1"
@@ -168,6 +168,7 @@ def lint_rules(rules_df: DataFrame) -> DataFrame:
     ``problem`` names the first failed condition: unknown_type, missing_value_set, bad_regex or
     missing_type_list; null when the rule is valid.
     """
+    ensure_workers_import(rules_df.sparkSession)
     t = F.col("expectation_type")
     known = t.isin(*RULE_REGISTRY)
     problem = (

@@ -9,6 +9,7 @@ would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -38,6 +39,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Let Python workers import this package when it runs from a source folder.
+
+    Jobs whose tasks run Python (pandas batches) call this first. An installed package is
+    already importable and the call changes nothing.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` inside the shared checkpoint folder.
 

@@ -20,6 +20,7 @@ CASES = [
     (analytics.address_activity_summary, analytics.ADDRESS_ACTIVITY_SUMMARY_SQL),
     (analytics.sender_receiver_pair_summary, analytics.SENDER_RECEIVER_PAIR_SUMMARY_SQL),
     (analytics.epoch_to_local_datetime, analytics.EPOCH_TO_LOCAL_DATETIME_SQL),
+    (analytics.epoch_to_new_york_datetime, analytics.EPOCH_TO_NEW_YORK_DATETIME_SQL),
     (analytics.sale_recency_rank, analytics.SALE_RECENCY_RANK_SQL),
     (analytics.latest_event_per_address, analytics.LATEST_EVENT_PER_ADDRESS_SQL),
     (analytics.latest_sale_top_k_per_region, analytics.LATEST_SALE_TOP_K_PER_REGION_SQL),
@@ -59,3 +60,23 @@ def test_stratified_sample_bounds(spark, sf_dir):
     assert spark_rows(sample) == spark_rows(analytics.region_stratified_sample(spark, sf_dir))
     assert sample.exceptAll(raw).count() == 0
     assert sample.where(F.col("txn_id").isNull()).count() == 0
+
+
+def test_zone_rendering_ignores_session_zone(spark, tiny_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        kolkata = spark_rows(analytics.epoch_to_new_york_datetime(spark, tiny_dir))
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = spark_rows(analytics.epoch_to_new_york_datetime(spark, tiny_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert kolkata == utc
+
+
+def test_clock_change_rendering(spark):
+    from ledgerline.functions.timecols import epoch_to_datetime
+
+    df = spark.createDataFrame([(1730613000,), (1730614200,), (None,), (1711785924000,)], "t bigint")
+    got = [r[0] for r in df.select(epoch_to_datetime("t", "America/New_York")).collect()]
+    assert got == ["2024-11-03 01:50:00", "2024-11-03 01:10:00", None, None]
