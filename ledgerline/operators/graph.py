@@ -62,10 +62,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     checkpoint_root(edges.sparkSession)
     current = edges.checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
-        current = nxt
+        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
+        nxt_size = nxt.count()
+        changed = nxt_size != size or not nxt.exceptAll(current).isEmpty()
+        current, size = nxt, nxt_size
         if not changed:
             break
     else:

@@ -23,7 +23,7 @@ from ledgerline.operators.profiling import infer_csv_types
 from ledgerline.operators.profiling import missing_value_profile as _missing
 from ledgerline.operators.sketches import frequent_items
 from ledgerline.plans import sqltext as q
-from ledgerline.plans.silver import clean_to_silver
+from ledgerline.plans.silver import silver_changes
 from ledgerline.quality import contract as qc
 from ledgerline.quality.rules import (
     IN_SET,
@@ -54,19 +54,22 @@ def contract_validation(spark: SparkSession, data_dir: str, suite: str = RAW_SUI
 
 
 def contract_validation_all_suites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every suite of the rule table: ``raw_*`` suites on the raw layer, the Silver suite on Silver."""
+    """Every suite of the rule table: ``raw_*`` suites on the raw layer, the Silver suite on Silver.
+
+    Silver's cleaned columns are derived next to the raw ones, so all suites are answered by
+    one aggregation over a single scan of the raw table.
+    """
     raw = _raw(spark, data_dir)
     rules_df = read_table(spark, data_dir, "dq_rules")
-    results = []
-    for name in suite_names(rules_df):
-        target = clean_to_silver(raw) if name.startswith("silver") else raw
-        results.append(qc.validate(target, suite_from_table(rules_df, name), name))
-    if not results:
-        return spark.createDataFrame([], qc.RESULT_SCHEMA)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    changed = silver_changes(raw)
+    both = raw.select("*", *[expr.alias(f"__silver_{name}") for name, expr in changed.items()])
+    raw_view = {c: c for c in raw.columns}
+    silver_view = {**raw_view, **{name: f"__silver_{name}" for name in changed}}
+    suites = [
+        (name, suite_from_table(rules_df, name), silver_view if name.startswith("silver") else raw_view)
+        for name in suite_names(rules_df)
+    ]
+    return qc.validate_suites(both, suites)
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_name: str = "run_001") -> DataFrame:

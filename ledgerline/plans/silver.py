@@ -18,14 +18,14 @@ from ledgerline.sources.files import read_table
 MEASURES = ("amount", "risk_score")
 
 
-def clean_to_silver(
+def silver_changes(
     raw: DataFrame,
     zone: str = "UTC",
     measures: tuple[str, ...] = MEASURES,
     epoch: str = "timestamp",
     prefix: str = "ip_prefix",
-) -> DataFrame:
-    """The Silver form of raw transaction rows, in one ``withColumns`` projection."""
+) -> dict:
+    """The columns cleaning replaces or adds, by name, as expressions over raw columns."""
     cols = {}
     if prefix in raw.columns:
         cols[prefix] = normalize_separator(prefix)
@@ -34,7 +34,12 @@ def clean_to_silver(
             cols[m] = clean_measure(m)
     cols["transaction_date"] = epoch_to_date(epoch, zone)
     cols["transaction_time"] = epoch_to_time(epoch, zone)
-    return raw.withColumns(cols)
+    return cols
+
+
+def clean_to_silver(raw: DataFrame, zone: str = "UTC", **names) -> DataFrame:
+    """The Silver form of raw transaction rows, in one ``withColumns`` projection."""
+    return raw.withColumns(silver_changes(raw, zone, **names))
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:

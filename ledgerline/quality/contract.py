@@ -20,6 +20,7 @@ Rule semantics:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,42 +124,53 @@ def validate(df: DataFrame, rules: Sequence[Rule], suite_name: str | None = None
 
     Unknown expectation types raise :class:`~ledgerline.quality.rules.UnknownRuleError`.
     """
-    rules = check_known(list(rules))
+    rules = list(rules)
     suite = suite_name if suite_name is not None else (rules[0].suite_name if rules else "")
-    spark = df.sparkSession
-    if not rules:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+    return validate_suites(df, [(suite, rules, {c: c for c in df.columns})])
 
-    cols = _present(df)
-    row_rules = applicable_row_rules(df, rules)
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, r in enumerate(row_rules):
-        aggs.append(F.count_if(F.col(r.column_name).isNull()).alias(f"__m{i}"))
-        aggs.append(F.count_if(unexpected_predicate(r)).alias(f"__u{i}"))
-    slot = {r.rule_index: i for i, r in enumerate(row_rules)}
 
-    structs = []
-    for r in rules:
-        present = r.column_name in cols
-        if r.expectation_type == EXISTS:
-            s = _result_struct(suite, r, F.lit(present), _null("bigint"), _null("bigint"),
-                               _null("bigint"), _null("string"))
-        elif r.expectation_type == TYPE_LIST:
-            observed = type_name(cols[r.column_name].dataType) if present else None
-            ok = present and observed in (r.type_list or ())
-            s = _result_struct(suite, r, F.lit(ok), _null("bigint"), _null("bigint"),
-                               _null("bigint"), F.lit(observed))
-        elif present:
-            i = slot[r.rule_index]
-            u = F.col(f"__u{i}")
-            s = _result_struct(suite, r, u == 0, F.col("__n"), F.col(f"__m{i}"), u, _null("string"))
-        else:
-            s = _result_struct(suite, r, F.lit(False), _null("bigint"), _null("bigint"),
-                               _null("bigint"), _null("string"))
-        structs.append(s)
+def validate_suites(
+    base: DataFrame, suites: Sequence[tuple[str, Sequence[Rule], dict[str, str]]]
+) -> DataFrame:
+    """Apply several suites, each to its own view of ``base``, in a single pass over ``base``.
 
-    base = df.agg(*aggs) if row_rules else spark.range(1)
-    return base.select(F.inline(F.array(*structs))).select(*RESULT_COLUMNS)
+    Each suite is ``(suite_name, rules, columns)`` where ``columns`` maps the column names its
+    rules use to columns of ``base``; a name missing from the map is an absent column. Returns
+    one row per rule, suites in the given order and rules in suite order.
+    """
+    spark = base.sparkSession
+    fields = _present(base)
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    structs = []
+    slot = 0
+    for suite, rules, columns in suites:
+        for r in check_known(list(rules)):
+            phys = columns.get(r.column_name)
+            present = phys is not None and phys in fields
+            if r.expectation_type == EXISTS:
+                s = _result_struct(suite, r, F.lit(present), _null("bigint"), _null("bigint"),
+                                   _null("bigint"), _null("string"))
+            elif r.expectation_type == TYPE_LIST:
+                observed = type_name(fields[phys].dataType) if present else None
+                ok = present and observed in (r.type_list or ())
+                s = _result_struct(suite, r, F.lit(ok), _null("bigint"), _null("bigint"),
+                                   _null("bigint"), F.lit(observed))
+            elif present:
+                physical_rule = replace(r, column_name=phys)
+                aggs.append(F.count_if(F.col(phys).isNull()).alias(f"__m{slot}"))
+                aggs.append(F.count_if(unexpected_predicate(physical_rule)).alias(f"__u{slot}"))
+                u = F.col(f"__u{slot}")
+                s = _result_struct(suite, r, u == 0, F.col("__n"), F.col(f"__m{slot}"), u,
+                                   _null("string"))
+                slot += 1
+            else:
+                s = _result_struct(suite, r, F.lit(False), _null("bigint"), _null("bigint"),
+                                   _null("bigint"), _null("string"))
+            structs.append(s)
+    if not structs:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    source = base.agg(*aggs) if slot else spark.range(1)
+    return source.select(F.inline(F.array(*structs))).select(*RESULT_COLUMNS)
 
 
 def row_rule_aggregates(df: DataFrame, rules: Sequence[Rule]) -> tuple[list[Column], list[Column]]:

@@ -135,3 +135,19 @@ def test_missing_value_profile(spark, sf_dir):
                      F.count_if(F.col("amount") == "")).collect()[0]
     assert (rows["amount"].null_count, rows["amount"].none_count, rows["amount"].empty_count) == tuple(amount)
     assert rows["txn_id"].none_count is None and rows["txn_id"].null_count == 0
+
+
+def test_all_suites_one_scan_equals_separate_runs(spark, sf_dir):
+    from ledgerline.plans.silver import clean_to_silver
+    from ledgerline.quality.rules import suite_from_table, suite_names
+
+    combined = contracts.contract_validation_all_suites(spark, sf_dir)
+    assert combined._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    raw = spark.read.parquet(f"{sf_dir}/txn_raw.parquet")
+    rules_df = spark.read.parquet(f"{sf_dir}/dq_rules.parquet")
+    separate = []
+    for name in suite_names(rules_df):
+        target = clean_to_silver(raw) if name.startswith("silver") else raw
+        separate += qc.validate(target, suite_from_table(rules_df, name), name).collect()
+    assert spark_rows(combined) == sorted(spark_rows(combined)) and \
+        spark_rows(combined) == sorted(tuple(r) for r in spark_rows(spark.createDataFrame(separate, combined.schema)))
