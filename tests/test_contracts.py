@@ -149,5 +149,4 @@ def test_all_suites_one_scan_equals_separate_runs(spark, sf_dir):
     for name in suite_names(rules_df):
         target = clean_to_silver(raw) if name.startswith("silver") else raw
         separate += qc.validate(target, suite_from_table(rules_df, name), name).collect()
-    assert spark_rows(combined) == sorted(spark_rows(combined)) and \
-        spark_rows(combined) == sorted(tuple(r) for r in spark_rows(spark.createDataFrame(separate, combined.schema)))
+    assert spark_rows(combined) == spark_rows(spark.createDataFrame(separate, combined.schema))
