@@ -20,7 +20,7 @@ from ledgerline.functions.timecols import (
 from ledgerline.operators.aggregates import decimal_mean, grouped_mean
 from ledgerline.operators.ranking import (
     latest_per_key,
-    rank_within_key,
+    rank_within_key_spread,
     recency_order,
     top_k,
     top_k_per_key,
@@ -186,9 +186,14 @@ def epoch_to_new_york_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's sales numbered from newest (1) to oldest."""
-    sales = _raw(spark, data_dir).where(F.col("transaction_type") == "sale")
-    ranked = rank_within_key(sales, ["receiving_address"], recency_order(), "recency_rank")
+    """Each address's sales numbered from newest (1) to oldest.
+
+    One address can hold a large share of all sales, so the numbering is spread over sorted
+    slices instead of ranking each address in a single task.
+    """
+    sales = (_raw(spark, data_dir).where(F.col("transaction_type") == "sale")
+             .select("txn_id", "receiving_address", "timestamp"))
+    ranked = rank_within_key_spread(sales, ["receiving_address"], recency_order(), "recency_rank")
     return ranked.select("txn_id", "receiving_address", "timestamp", "recency_rank")
 
 

@@ -80,3 +80,19 @@ def test_clock_change_rendering(spark):
     df = spark.createDataFrame([(1730613000,), (1730614200,), (None,), (1711785924000,)], "t bigint")
     got = [r[0] for r in df.select(epoch_to_datetime("t", "America/New_York")).collect()]
     assert got == ["2024-11-03 01:50:00", "2024-11-03 01:10:00", None, None]
+
+
+def test_spread_ranking_equals_window(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators.ranking import rank_within_key, rank_within_key_spread, recency_order
+
+    raw = spark.read.parquet(f"{sf_dir}/txn_raw.parquet")
+    # a hot key: every fourth row moved onto one address, plus null addresses
+    hot = raw.withColumn("receiving_address", F.when(F.pmod("txn_id", F.lit(4)) == 0, F.lit("hot"))
+                         .otherwise(F.col("receiving_address")))
+    cols = ["txn_id", "receiving_address", "timestamp", "rank"]
+    for slices in (3, 17):
+        got = rank_within_key_spread(hot, ["receiving_address"], recency_order(), "rank", slices)
+        want = rank_within_key(hot, ["receiving_address"], recency_order(), "rank")
+        assert spark_rows(got.select(*cols)) == spark_rows(want.select(*cols))
