@@ -11,7 +11,7 @@ from ledgerline.functions.cleaning import (
     normalize_separator,
     parse_decimal,
 )
-from ledgerline.functions.formatting import format_decimal_comma
+from ledgerline.functions.formatting import format_decimal_comma, rescale_decimal
 from ledgerline.functions.timecols import (
     epoch_to_date,
     epoch_to_datetime,
@@ -41,5 +41,6 @@ __all__ = [
     "is_missing",
     "normalize_separator",
     "parse_decimal",
+    "rescale_decimal",
     "valid_epoch",
 ]

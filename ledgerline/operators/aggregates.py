@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.formatting import rescale_decimal
+
 MEAN_TYPE = "decimal(38,8)"
 STORED_TYPE = "decimal(38,4)"
 
@@ -45,7 +47,7 @@ def grouped_mean(
         aggs.append(F.count(F.lit(1)).alias(count_name))
     aggs.extend(extra)
     out = df.groupBy(*keys).agg(*aggs)
-    out = out.withColumn(name, F.col("__mean8").cast(STORED_TYPE))
+    out = out.withColumn(name, rescale_decimal("__mean8", 4))
     if keep_precise:
         out = out.withColumnRenamed("__mean8", keep_precise)
     else:
