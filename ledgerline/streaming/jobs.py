@@ -8,9 +8,12 @@ id, so a replayed batch overwrites its own output instead of adding to it.
 
 Stateful jobs keep their state in the checkpoint's state store: running aggregates for the
 contract counts and region means, the latest sale per address as a ``max`` over an ordered
-struct (a late, older row can never replace a newer one), and each transaction's earliest
-delivery for first-delivery dedupe. Aggregates that must be re-ranked as a whole (the top three latest
-sales) are published as versioned snapshots, one per batch.
+struct (a late, older row can never replace a newer one), each transaction's winning change,
+and each transaction's earliest delivery for first-delivery dedupe. Keyed results are written as
+change logs: a batch appends only the keys it changed, and readers take the newest entry per
+key, so writing costs the batch, not the whole state. Small results (contract counts, region
+means) and results that must be re-ranked as a whole (the top three latest sales) are published
+as versioned snapshots, one per batch.
 
 A query can run continuously (``trigger={"processingTime": "1 minute"}``) or catch up on
 demand (the default ``{"availableNow": True}``) in batches of ``files_per_batch`` files.
@@ -26,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.cleaning import clean_measure
 from ledgerline.functions.timecols import epoch_to_date, epoch_to_event_time, epoch_to_time, valid_epoch
 from ledgerline.operators.aggregates import decimal_mean
-from ledgerline.operators.changes import apply_changes, normalize_op
+from ledgerline.operators.changes import normalize_op
 from ledgerline.plans.changes import CHANGED_FIELDS, merge_changes
 from ledgerline.plans.silver import clean_to_silver
 from ledgerline.quality import contract as qc
@@ -201,20 +204,42 @@ def _latest_columns(batch: DataFrame) -> DataFrame:
     )
 
 
+def write_changes(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Append one micro-batch's updated keys to a change log (rewritten if the batch is replayed)."""
+    df.write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id:012d}")
+
+
+def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All entries of a change log written by :func:`write_changes`."""
+    return spark.read.parquet(f"{out_dir}/log").drop("batch")
+
+
 def start_latest_sale_per_address(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Each address's latest sale by event time, however late its rows land."""
+    """Each address's latest sale by event time, however late its rows land.
+
+    Each batch appends only the addresses it changed, with their new latest sale, to a change
+    log; :func:`read_latest_sales` takes the newest entry per address. Writing costs the size
+    of the batch, not of all addresses.
+    """
     running = _latest_sales(landed_stream(spark, landing_dir, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(_latest_columns(batch), out_dir, batch_id)
+        write_changes(batch, out_dir, batch_id)
 
-    writer = running.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = running.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint_dir, trigger)
 
 
+def read_latest_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current latest sale per address from the change log (greatest entry per address)."""
+    log = read_changes(spark, out_dir)
+    current = log.groupBy("receiving_address").agg(F.max("latest").alias("latest"))
+    return _latest_columns(current)
+
+
 def start_top_latest_sales(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, k: int = 3,
     files_per_batch: int | None = None, trigger: dict | None = None,
@@ -324,39 +349,41 @@ def _winning_changes(stream: DataFrame) -> DataFrame:
 
 
 def start_change_apply(
-    spark: SparkSession, changes_dir: str, base_silver_dir: str, out_dir: str, checkpoint_dir: str,
+    spark: SparkSession, changes_dir: str, out_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep Silver equal to the keyed base table with every key's winning change applied.
+    """Track each transaction's winning change as the change feed lands.
 
-    Each batch re-applies the current winners of the keys it touched to their base rows and
-    keeps the previous version's other rows, publishing a new Silver version.
+    The state keeps, per txn_id, the greatest ``(changed_at, change_id)`` change seen, so a
+    change arriving after a newer one never wins. Each batch appends the txn_ids it changed,
+    with their current winner, to a change log; :func:`read_changed_silver` merges the winners
+    into the keyed Silver table when read.
     """
     stream = landed_stream(spark, changes_dir, files_per_batch, schema=CHANGE_SCHEMA)
     winners = _winning_changes(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changed = batch.select("txn_id", "w.*")
-        base = session.read.parquet(base_silver_dir)
-        previous = read_snapshot(session, out_dir, before=batch_id)
-        if previous is None:
-            previous = base
-        keys = changed.select("txn_id")
-        untouched = previous.join(keys, "txn_id", "left_anti")
-        applied = merge_changes(base.join(keys, "txn_id", "left_semi"), changed)
-        write_snapshot(untouched.unionByName(applied), out_dir, batch_id)
+        write_changes(batch, out_dir, batch_id)
 
     writer = winners.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint_dir, trigger)
 
 
+def read_changed_silver(spark: SparkSession, out_dir: str, base: DataFrame) -> DataFrame:
+    """The keyed Silver table ``base`` with every txn_id's winning change applied."""
+    log = read_changes(spark, out_dir)
+    current = log.groupBy("txn_id").agg(F.max("w").alias("w")).select("txn_id", "w.*")
+    return merge_changes(base, current)
+
+
 __all__ = [
     "AVAILABLE_NOW",
     "CHANGE_SCHEMA",
-    "apply_changes",
     "landed_stream",
+    "read_changed_silver",
+    "read_changes",
     "read_first_deliveries",
+    "read_latest_sales",
     "read_routed",
     "read_snapshot",
     "run_to_end",
@@ -369,5 +396,6 @@ __all__ = [
     "start_silver_ingest",
     "start_top_latest_sales",
     "start_windowed_risk",
+    "write_changes",
     "write_snapshot",
 ]
