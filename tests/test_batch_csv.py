@@ -112,3 +112,67 @@ def test_command_line(spark, landed, tmp_path):
     assert main(["--raw", raw, "--format", "csv", "--contract", contract, "--out", out + "s",
                  "--strict"]) == 1
     assert main(["--raw", str(tmp_path / "nothing"), "--contract", contract, "--out", out]) == 1
+
+
+def _land(tmp_path, name, text):
+    folder = tmp_path / name
+    folder.mkdir()
+    (folder / "part-0.csv").write_text(text)
+    return str(folder)
+
+
+def test_clean_file_passes_every_rule(spark, tmp_path):
+    # made-up clean rows: every region legal, numeric scores, addresses present
+    text = ("txn_id,timestamp,receiving_address,amount,transaction_type,location_region,ip_prefix,risk_score\n"
+            "1,1700000000,addr_a,10.00,sale,Europe,10.0,10.5\n"
+            "2,1700000100,addr_b,20.00,sale,Asia,10.0,20\n")
+    _, rules = suite_from_json(_write_contract(tmp_path))
+    result = layers.run_batch(spark, _land(tmp_path, "clean", text), rules, str(tmp_path / "out"),
+                              raw_format="csv", strict=True)
+    assert result.success is True and set(result.written) == set(layers.LAYERS)
+
+
+def test_header_only_file(spark, tmp_path):
+    text = "txn_id,timestamp,receiving_address,amount,transaction_type,location_region,ip_prefix,risk_score\n"
+    _, rules = suite_from_json(_write_contract(tmp_path))
+    result = layers.run_batch(spark, _land(tmp_path, "empty", text), rules, str(tmp_path / "out"),
+                              raw_format="csv")
+    report = {r.rule_index: r for r in spark.read.parquet(result.written["quality_report"]).collect()}
+    assert report[2].success and report[2].element_count == 0 and report[2].unexpected_percent is None
+    assert report[6].observed_value == "StringType" and not report[6].success
+    assert spark.read.parquet(result.written["silver"]).count() == 0
+    assert spark.read.parquet(result.written["gold_top_latest_sales"]).count() == 0
+
+
+def test_file_without_risk_column_stops_when_strict(spark, tmp_path):
+    text = ("txn_id,timestamp,receiving_address,amount,transaction_type,location_region,ip_prefix\n"
+            "1,1700000000,addr_a,10.00,sale,Europe,10.0\n")
+    _, rules = suite_from_json(_write_contract(tmp_path))
+    result = layers.run_batch(spark, _land(tmp_path, "norisk", text), rules, str(tmp_path / "out"),
+                              raw_format="csv", strict=True)
+    report = {r.rule_index: r for r in spark.read.parquet(result.written["quality_report"]).collect()}
+    assert [report[i].success for i in (4, 5, 6)] == [False, False, False]
+    assert report[5].element_count is None
+    assert set(result.written) == {"quality_report"}
+
+
+def test_equal_amounts_at_the_cut(spark, tmp_path):
+    # made-up sales: four addresses share the third-largest amount
+    text = ("txn_id,timestamp,receiving_address,amount,transaction_type,location_region,ip_prefix,risk_score\n"
+            "1,1700000000,addr_z,90.00,sale,Europe,10.0,1\n"
+            "2,1700000000,addr_y,80.00,sale,Europe,10.0,1\n"
+            "3,1700000000,addr_d,70.00,sale,Europe,10.0,1\n"
+            "4,1700000000,addr_b,70.00,sale,Europe,10.0,1\n"
+            "5,1700000000,addr_c,70.00,sale,Europe,10.0,1\n")
+    _, rules = suite_from_json(_write_contract(tmp_path))
+    result = layers.run_batch(spark, _land(tmp_path, "ties", text), rules, str(tmp_path / "out"),
+                              raw_format="csv")
+    gold2 = [r.receiving_address for r in spark.read.parquet(result.written["gold_top_latest_sales"]).collect()]
+    assert gold2 == ["addr_z", "addr_y", "addr_b"]
+
+
+def _write_contract(tmp_path):
+    path = tmp_path / "contract.json"
+    if not path.exists():
+        path.write_text(json.dumps(CONTRACT))
+    return str(path)
