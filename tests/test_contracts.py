@@ -120,12 +120,14 @@ def test_raw_type_inference(spark, sf_dir):
 
 def test_type_inference_rules(spark):
     df = spark.createDataFrame(
-        [("1", "1.5", " 2", "2147483648", None), ("-3", "NaN", "4", "5", ""), (None, "1e3", "x", "6", None)],
-        "a string, b string, c string, d string, e string")
+        [("1", "1.5", " 2", "2147483648", None, "2024-01-01 00:00:00.000001", "Infinity"),
+         ("-3", "NaN", "4", "5", "", "2024-03-31 23:59:59.999999", "1.0"),
+         (None, "1e3", "x", "6", None, None, "2")],
+        "a string, b string, c string, d string, e string, f string, g string")
     from ledgerline.operators.profiling import infer_csv_types
     got = {r.column_name: r.inferred_type for r in infer_csv_types(df).collect()}
     assert got == {"a": "IntegerType", "b": "DoubleType", "c": "StringType", "d": "LongType",
-                   "e": "StringType"}
+                   "e": "StringType", "f": "TimestampType", "g": "StringType"}
 
 
 def test_missing_value_profile(spark, sf_dir):
