@@ -93,17 +93,24 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 500,
+    steps_per_job: int = 5,
 ) -> DataFrame:
     """Stationary PageRank over weighted directed edges.
 
     ``nodes`` has ``node``; ``edges`` has ``src, dst, weight``. Each node passes ``damping`` of its
     rank along out-edges in proportion to weight; nodes without out-edges spread theirs evenly
-    over all nodes; every node also gets ``(1 - damping) / N``. Iterates until the L1 change of
-    the rank vector is below ``tol``. Returns ``node, rank`` with ranks summing to 1.
-
-    Edge weights are normalised once and stored partitioned by source, and the rank vector
-    stays partitioned by node, so each step shuffles only the per-target partial sums. Every
-    step is checkpointed, which keeps the plan one step deep.
+    over all nodes; every node also gets ``(1 - damping) / N``. Returns ``node, rank`` with ranks
+    summing to 1.
+
+    With uniform teleport and uniform spreading of dangling rank, the PageRank vector is the
+    normalised solution of ``x = damping * P^T x + (1 - damping) / N`` in which nodes without
+    out-edges pass nothing (Langville and Meyer, "Deeper Inside PageRank", 2004). That iteration
+    needs no global sum per step, so ``steps_per_job`` steps run as one plan between
+    checkpoints; the L1 change of the normalised vector over the last step decides when to stop
+    (below ``tol``).
+
+    Edge weights are normalised once and stored; each step joins the vector to the out-edges
+    and sums contributions per target with partial aggregation before the shuffle.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -111,43 +118,41 @@ def pagerank(
     flow = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("__out")).alias("p"))
-        .repartition("src")
-        .checkpoint()
-    )
-    base = (
-        nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .repartition("node")
         .checkpoint()
     )
+    base = nodes.select("node").distinct().checkpoint()
     n = base.count()
     if n == 0:
         return base.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = base.withColumn("rank", F.lit(1.0 / n))
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
-    for _ in range(max_iter):
+    teleport = (1.0 - damping) / n
+
+    def step(x: DataFrame) -> DataFrame:
         contrib = (
-            flow.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.select("node", "has_out", F.col("rank").alias("prev"))
-            .join(contrib, F.col("node") == F.col("dst"), "left")
-            .select("node", "has_out", "prev",
-                    (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
+            flow.join(x.select(F.col("node").alias("src"), "x"), "src")
+            .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("c"))
         )
-        # The step's change and dangling mass are observed while it is checkpointed, so each
-        # step costs one job.
+        return base.join(contrib, base["node"] == contrib["dst"], "left").select(
+            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
+
+    x = base.withColumn("x", F.lit(1.0 / n))
+    done = 0
+    while done < max_iter:
+        for _ in range(steps_per_job - 1):
+            x = step(x)
+        prev = x.select("node", F.col("x").alias("prev"))
+        last = step(x).join(prev, "node")
         obs = Observation()
-        new = new.observe(
+        x = last.observe(
             obs,
-            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
+            F.sum("x").alias("total"),
+            F.sum("prev").alias("prev_total"),
         ).checkpoint()
-        stats = obs.get
-        ranks = new.drop("prev")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+        totals = obs.get
+        done += steps_per_job
+        delta = x.agg(F.sum(F.abs(F.col("x") / F.lit(totals["total"])
+                                  - F.col("prev") / F.lit(totals["prev_total"])))).collect()[0][0]
+        x = x.drop("prev")
+        if delta < tol:
             break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("x")).collect()[0][0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
