@@ -289,20 +289,35 @@ def start_dedupe(
     latest = F.max(_arrival()).alias("latest")
     running = stream.groupBy(F.col("txn_id").alias("__key")).agg(first, latest)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+    # The mark of the batch just committed by this query run; after a restart it is read back
+    # from the stored marks of earlier batches.
+    known: dict[int, object] = {}
+
+    def previous_mark(session: SparkSession, batch_id: int):
+        if batch_id - 1 in known:
+            return known[batch_id - 1]
         marks = read_parquet_optional(session, f"{out_dir}/marks")
-        previous = None
-        if marks is not None:
-            earlier = marks.where(F.col("batch") < batch_id)
-            previous = earlier.agg(F.max(F.struct("us", "file")).alias("m")).collect()[0]["m"]
+        if marks is None:
+            return None
+        earlier = marks.where(F.col("batch") < batch_id)
+        return earlier.agg(F.max(F.struct("us", "file")).alias("m")).collect()[0]["m"]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        previous = previous_mark(batch.sparkSession, batch_id)
         batch = batch.persist()
         new = batch if previous is None else batch.where(
             _after(F.col("first.arrival"), previous["us"], previous["file"]))
         new.select(*[F.col(f"first.{c}").alias(c) for c in columns]).write.mode("overwrite").parquet(
             f"{out_dir}/rows/batch={batch_id:012d}")
         mark = batch.agg(F.max("latest").alias("m")).select("m.us", "m.file")
-        mark.write.mode("overwrite").parquet(f"{out_dir}/marks/batch={batch_id:012d}")
+        current = mark.collect()[0]
+        if current["us"] is None:
+            current = previous
+        else:
+            batch.sparkSession.createDataFrame([tuple(current)], "us bigint, file string").write.mode(
+                "overwrite").parquet(f"{out_dir}/marks/batch={batch_id:012d}")
+        known.clear()
+        known[batch_id] = current
         batch.unpersist()
 
     writer = running.writeStream.outputMode("update").foreachBatch(publish)
