@@ -19,6 +19,10 @@ MISSING_TOKENS = ("none",)
 # Exact decimal type of cleaned amounts and risk scores.
 MEASURE_TYPE = "decimal(38,4)"
 
+# A zero written with an exponent, such as 0E+39: its value is zero whatever the exponent, but
+# Spark's text-to-decimal cast gives null once the exponent alone exceeds the precision.
+ZERO_WITH_EXPONENT = r"^[ \t\n\r]*[+-]?(0+\.?0*|\.0+)[eE][+-]?[0-9]+[ \t\n\r]*$"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,7 +56,11 @@ def parse_decimal(c: str | Column, decimal_type: str = MEASURE_TYPE) -> Column:
     Surrounding ASCII white space is ignored and exponent forms are accepted. Anything else
     (empty text, thousands commas, currency signs, ``NaN``, too many integer digits) gives null.
     """
-    return _col(c).cast("string").try_cast(decimal_type)
+    text = _col(c).cast("string")
+    parsed = text.try_cast(decimal_type)
+    # The pattern is only tested for the few texts the cast rejects.
+    zero = parsed.isNull() & text.rlike(ZERO_WITH_EXPONENT)
+    return F.when(zero, F.lit(0).cast(decimal_type)).otherwise(parsed)
 
 
 def clean_measure(

@@ -53,3 +53,49 @@ def test_results_ignore_session_settings(spark, tiny_dir):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def _reference_clean(text):
+    """The cleaning rule restated with Python decimals."""
+    import re
+    from decimal import ROUND_HALF_UP, Context, InvalidOperation, localcontext
+
+    if text is None or text.lower() == "none":
+        return Decimal("0.0000")
+    s = text.strip(" \t\n\r")
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
+        return None
+    with localcontext(Context(prec=200)):
+        try:
+            q = Decimal(s).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return None if abs(q) >= Decimal(10) ** 34 else q
+
+
+def test_cleaning_matches_decimal_rule_on_generated_text(spark):
+    import random
+
+    rng = random.Random(7)
+
+    def number():
+        sign = rng.choice(["", "", "-", "+"])
+        whole = "".join(rng.choice("0123456789") for _ in range(rng.choice([0, 1, 2, 5, 20, 33, 34, 35, 40])))
+        frac = "".join(rng.choice("0123456789") for _ in range(rng.choice([0, 1, 4, 5, 9])))
+        body = whole + ("." + frac if frac or rng.random() < 0.2 else "")
+        if not body.strip("."):
+            body = "0"
+        exp = rng.choice(["", "", "", f"e{rng.randint(-12, 12)}", f"E+{rng.randint(0, 40)}"])
+        pad = rng.choice(["", "", " ", "  ", "\t"])
+        return pad + sign + body + exp + rng.choice(["", "", " "])
+
+    def junk():
+        return "".join(rng.choice("0123456789.,+-eE $nN aA") for _ in range(rng.randint(0, 8)))
+
+    # made-up measure texts: generated numbers in many shapes plus junk
+    texts = [number() for _ in range(2500)] + [junk() for _ in range(500)] + [None, "None", "nOnE"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.c for r in df.select(clean_measure("t").alias("c")).collect()]
+    want = [_reference_clean(t) for t in texts]
+    bad = [(t, g, w) for t, g, w in zip(texts, got, want) if g != w]
+    assert not bad, bad[:5]
