@@ -240,25 +240,81 @@ def read_latest_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     return _latest_columns(current)
 
 
+def _sale_key(row) -> tuple:
+    # Ascending key of the top-sales order: amount descending (null last), address ascending
+    # (null last).
+    amount, address = row["amount"], row["receiving_address"]
+    return (amount is None, -(amount if amount is not None else 0), address is None, address or "")
+
+
 def start_top_latest_sales(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, k: int = 3,
-    files_per_batch: int | None = None, trigger: dict | None = None,
+    files_per_batch: int | None = None, trigger: dict | None = None, keep: int = 50,
 ) -> StreamingQuery:
-    """The ``k`` latest sales with the largest amounts, republished after every batch."""
+    """The ``k`` latest sales with the largest amounts, republished after every batch.
+
+    Each batch touches only the addresses it changed. The job keeps an exact prefix of at most
+    ``keep`` leaders: the leaders a batch did not change keep their places, changed addresses are
+    ranked from the batch alone, and every candidate ranked at or above the last kept leader is
+    still exact, because an address outside the kept list was below it and did not change. When
+    fewer than ``k`` exact leaders remain, the leaders are recomputed from the change log of all
+    latest sales. The change log and the leaders are rewritten if a batch is replayed.
+    """
     from ledgerline.operators.ranking import top_k
     from ledgerline.plans.gold import gold2_order
 
     running = _latest_sales(landed_stream(spark, landing_dir, files_per_batch))
+    columns = ["receiving_address", "amount", "transaction_date", "transaction_time"]
+    leaders_dir = f"{out_dir}/leaders"
+
+    def best(df: DataFrame, n: int) -> list:
+        return top_k(df.select(*columns), gold2_order(), n).collect()
+
+    def incremental(previous: DataFrame, changed: DataFrame) -> tuple[list, bool] | None:
+        rows = previous.orderBy("rank").collect()
+        complete = bool(rows[0]["complete"]) if rows else True
+        known = F.lit(False)
+        for r in rows:
+            known = known | F.col("receiving_address").eqNullSafe(F.lit(r["receiving_address"]))
+        touched = {r["receiving_address"] for r in changed.where(known).select("receiving_address").collect()}
+        kept = [r for r in rows if r["receiving_address"] not in touched]
+        changed_top = best(changed, keep + 1)
+        candidates = sorted(kept + changed_top, key=_sale_key)
+        if complete:
+            # Every address was a leader, so the candidates are all addresses but changed ones
+            # ranked below ``keep`` others.
+            still_complete = len(changed_top) <= keep and len(candidates) <= keep
+            return candidates[:keep], still_complete
+        edge = _sale_key(rows[-1])
+        exact = [r for r in candidates if _sale_key(r) <= edge][:keep]
+        return (exact, False) if len(exact) >= k else None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        best = top_k(_latest_columns(batch), gold2_order(), k, name="rank")
-        write_snapshot(best.select("rank", "receiving_address", "amount", "transaction_date",
-                                   "transaction_time"), out_dir, batch_id)
+        session = batch.sparkSession
+        write_changes(batch, out_dir, batch_id)
+        previous = read_snapshot(session, leaders_dir, before=batch_id)
+        result = None if previous is None else incremental(previous, _latest_columns(batch))
+        if result is None:
+            everything = best(read_latest_sales(session, out_dir), keep + 1)
+            result = (everything[:keep], len(everything) <= keep)
+        leaders, complete = result
+        table = session.createDataFrame(
+            [(i + 1, *[r[c] for c in columns], complete) for i, r in enumerate(leaders)],
+            "rank int, receiving_address string, amount decimal(38,4), transaction_date date, "
+            "transaction_time string, complete boolean")
+        write_snapshot(table, leaders_dir, batch_id)
 
-    writer = running.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = running.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint_dir, trigger)
 
 
+def read_top_latest_sales(spark: SparkSession, out_dir: str, k: int = 3) -> DataFrame:
+    """The current ``k`` latest sales with the largest amounts, ranked 1..k."""
+    leaders = read_snapshot(spark, f"{out_dir}/leaders")
+    return leaders.where(F.col("rank") <= k).select(
+        "rank", "receiving_address", "amount", "transaction_date", "transaction_time")
+
+
 # First-delivery dedupe ------------------------------------------------------------------------
 
 
@@ -400,6 +456,7 @@ __all__ = [
     "read_first_deliveries",
     "read_latest_sales",
     "read_routed",
+    "read_top_latest_sales",
     "read_snapshot",
     "run_to_end",
     "start_change_apply",
