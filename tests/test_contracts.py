@@ -152,3 +152,17 @@ def test_all_suites_one_scan_equals_separate_runs(spark, sf_dir):
         target = clean_to_silver(raw) if name.startswith("silver") else raw
         separate += qc.validate(target, suite_from_table(rules_df, name), name).collect()
     assert spark_rows(combined) == spark_rows(spark.createDataFrame(separate, combined.schema))
+
+
+def test_quarantine_split_keeps_every_row_once(spark, sf_dir):
+    from ledgerline.quality.rules import suite_from_table
+    from ledgerline.session import work_dir
+
+    raw = spark.read.parquet(f"{sf_dir}/txn_raw.parquet")
+    rules = suite_from_table(spark.read.parquet(f"{sf_dir}/dq_rules.parquet"), "raw_transactions_v1")
+    bad_dir, good_dir = contracts.quarantine_split(raw, rules, work_dir(spark, "split"))
+    bad, good = spark.read.parquet(bad_dir), spark.read.parquet(good_dir)
+    assert good.where(F.size("failed_rules") > 0).count() == 0
+    assert bad.where(F.size("failed_rules") == 0).count() == 0
+    both = bad.drop("failed_rules").unionByName(good.drop("failed_rules"))
+    assert spark_rows(both) == spark_rows(raw)

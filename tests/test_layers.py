@@ -124,3 +124,11 @@ def test_preview_is_first_rows(spark, tiny_dir):
     assert len(rows) == 100
     ids = [r.txn_id for r in rows]
     assert ids == sorted(ids)
+
+
+def test_empty_layer_is_reported_empty(spark, tiny_dir):
+    root = work_dir(spark, "empty_layer")
+    raw = spark.read.parquet(f"{tiny_dir}/txn_raw.parquet")
+    raw.limit(0).write.parquet(f"{root}/silver")
+    got = {r.layer: (r.present, r.rows, r.is_empty) for r in layers.layer_counts(spark, root, ("silver", "missing")).collect()}
+    assert got == {"silver": (True, 0, True), "missing": (False, None, None)}
