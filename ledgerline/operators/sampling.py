@@ -3,7 +3,7 @@
 Bernoulli sampling keeps each row independently with probability ``fraction``, so every stratum
 (for example each delivered region text) is sampled at that rate without knowing the strata in
 advance and without any shuffle. Spark seeds the generator per partition, so the same seed and
-the same input files give the same rows.
+the same input files, split into the same read partitions, give the same rows.
 """
 
 from __future__ import annotations
