@@ -15,6 +15,7 @@ from ledgerline.llm import (
     language_id,
     line_cleaning,
     packing,
+    pivot_index,
     prefix_bpe,
     secret_scan,
     site_lines,
@@ -29,6 +30,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all vectors, by cosine."""
+    return pivot_index.near_duplicates(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer version, from one committed batch."""
     docs = read_table(spark, data_dir, "documents").select("source", "lang", "text")
