@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (
     language_id,
     line_cleaning,
+    overlap_join,
     packing,
     pivot_index,
     prefix_bpe,
@@ -30,6 +31,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-copies among all documents, by shared five-word windows."""
+    return overlap_join.link_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all vectors, by cosine."""
     return pivot_index.near_duplicates(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))

@@ -99,5 +99,6 @@ class Words:
         each = np.concatenate((self.hashes(), np.zeros(width, dtype=np.uint64)))
         n, total = len(self.start), np.zeros(len(self.start), dtype=np.uint64)
         for j in range(width):
-            total += each[j: n + j] * np.uint64((_BASE * (2 * j + 1)) & _MASK | 1)
-        return mix(total)
+            # Chained, so that no sum of places equals another.
+            total = mix(total + each[j: n + j])
+        return total
