@@ -28,6 +28,16 @@ def decimal_mean(c: str | Column) -> Column:
     return F.try_avg(col).cast(MEAN_TYPE)
 
 
+def wide_mean(c: str | Column) -> Column:
+    """Mean of a decimal column rounded to 4 places, for means of over 30 digits before the point.
+
+    Whole parts and rests are averaged apart, which leaves the whole parts room for 34 digits.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    whole = col.cast("decimal(38,0)")
+    return F.try_add(F.try_avg(whole), F.try_avg((col - whole).cast("decimal(5,4)")).cast(STORED_TYPE))
+
+
 def grouped_mean(
     df: DataFrame,
     keys: Sequence[str | Column],
@@ -42,12 +52,12 @@ def grouped_mean(
     A null key is a group of its own. ``count_name`` adds the group's row count (all rows,
     repeats included). ``keep_precise`` keeps the 8-place mean under that name, for sorting.
     """
-    aggs = [decimal_mean(value).alias("__mean8")]
+    aggs = [decimal_mean(value).alias("__mean8"), wide_mean(value).alias("__wide")]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     aggs.extend(extra)
     out = df.groupBy(*keys).agg(*aggs)
-    out = out.withColumn(name, rescale_decimal("__mean8", 4))
+    out = out.withColumn(name, F.coalesce(rescale_decimal("__mean8", 4), F.col("__wide"))).drop("__wide")
     if keep_precise:
         out = out.withColumnRenamed("__mean8", keep_precise)
     else:

@@ -39,7 +39,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # Link every larger neighbour of u to the smallest node of u's closed neighbourhood.
     sym = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Stored, so that adaptive execution can split the join at a hub: it leaves joins alone that
+    # take the partitioning of a grouping.
+    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (
         sym.where(F.col("v") > F.col("u")).join(low, "u")
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
@@ -83,7 +85,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 def component_sizes(labels: DataFrame) -> DataFrame:
     """Add ``size``, the number of nodes sharing each node's component."""
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    checkpoint_root(labels.sparkSession)
+    # Stored for the same reason as the minima of a star step: a giant component must be split.
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
@@ -154,5 +158,7 @@ def pagerank(
         x = x.drop("prev")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_iter} steps")
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

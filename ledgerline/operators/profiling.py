@@ -76,6 +76,7 @@ def _as_text(f: T.StructField) -> Column:
 
 # Inferred types from narrowest to widest; a column takes the widest class of its values.
 INFERRED_TYPES = ("IntegerType", "LongType", "DoubleType", "TimestampType", "StringType")
+TIMESTAMP_CLASS = INFERRED_TYPES.index("TimestampType")
 
 
 def value_type_class(t: Column) -> Column:
@@ -98,8 +99,8 @@ def infer_csv_types(df: DataFrame) -> DataFrame:
     or exponent number or NaN, else TimestampType if every value is a timestamp, else StringType.
     A column with no values is StringType. Surrounding spaces make a value non-numeric.
 
-    Each value is classified once; the column's type is the widest class among its values,
-    found with one ``max`` per column in a single aggregation.
+    The column's type is the widest class among its values, except that numbers beside timestamps
+    make it text. All columns are answered by one aggregation.
     """
     names = F.array(*[F.lit(n) for n in INFERRED_TYPES])
     aggs = []
@@ -108,6 +109,10 @@ def infer_csv_types(df: DataFrame) -> DataFrame:
         t = _as_text(f)
         present = t.isNotNull() & (t != "")
         aggs.append(F.max(F.when(present, value_type_class(t))).alias(f"__c{i}"))
-        inferred = F.coalesce(F.element_at(names, F.col(f"__c{i}") + 1), F.lit("StringType"))
+        aggs.append(F.min(F.when(present, value_type_class(t))).alias(f"__m{i}"))
+        # Numbers are no timestamps, so a column with both is text.
+        mixed = (F.col(f"__c{i}") == TIMESTAMP_CLASS) & (F.col(f"__m{i}") < TIMESTAMP_CLASS)
+        widest = F.when(~mixed, F.element_at(names, F.col(f"__c{i}") + 1))
+        inferred = F.coalesce(widest, F.lit("StringType"))
         structs.append(F.struct(F.lit(f.name).alias("column_name"), inferred.alias("inferred_type")))
     return df.agg(*aggs).select(F.inline(F.array(*structs)))

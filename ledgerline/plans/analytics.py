@@ -17,7 +17,7 @@ from ledgerline.functions.timecols import (
     epoch_to_hour,
     epoch_to_time,
 )
-from ledgerline.operators.aggregates import decimal_mean, grouped_mean
+from ledgerline.operators.aggregates import decimal_mean, grouped_mean, wide_mean
 from ledgerline.operators.ranking import (
     latest_per_key,
     rank_within_key_spread,
@@ -25,7 +25,7 @@ from ledgerline.operators.ranking import (
     top_k,
     top_k_per_key,
 )
-from ledgerline.operators.sampling import bernoulli_sample
+from ledgerline.operators.sampling import sample_file_rows
 from ledgerline.plans import sqltext as q
 from ledgerline.plans.gold import latest_sales
 from ledgerline.plans.silver import clean_to_silver
@@ -149,7 +149,7 @@ def address_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("sending_address").alias("distinct_senders"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        decimal_mean("__amount").cast("decimal(38,4)").alias("avg_amount"),
+        F.coalesce(decimal_mean("__amount").cast("decimal(38,4)"), wide_mean("__amount")).alias("avg_amount"),
     )
 
 
@@ -254,7 +254,7 @@ def region_stratified_sample(
     Rows are kept independently, so each region's sample size stays within a few standard
     deviations of ``fraction`` times its row count; the same seed gives the same rows.
     """
-    return bernoulli_sample(_raw(spark, data_dir), fraction, seed)
+    return sample_file_rows(_raw(spark, data_dir), fraction, seed)
 
 
 # Reference SQL (DuckDB, over views named like the tables) -----------------------------------

@@ -8,12 +8,9 @@ address present and not null.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.timecols import epoch_to_date
 from ledgerline.operators.profiling import (
@@ -27,13 +24,14 @@ from ledgerline.plans.silver import silver_changes
 from ledgerline.quality import contract as qc
 from ledgerline.quality.rules import (
     IN_SET,
+    MAX_RULES,
     REGEX,
     RULE_REGISTRY,
     TYPE_LIST,
     suite_from_table,
     suite_names,
 )
-from ledgerline.session import ensure_workers_import, work_dir
+from ledgerline.session import work_dir
 from ledgerline.sources.files import read_table, write_parquet
 
 RAW_SUITE = "raw_transactions_v1"
@@ -151,18 +149,19 @@ def raw_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_csv_types(_raw(spark, data_dir))
 
 
-@F.pandas_udf(T.BooleanType())
-def _regex_compiles(patterns: pd.Series) -> pd.Series:
-    def ok(p):
-        if p is None:
-            return False
+def broken_patterns(rules_df: DataFrame) -> list[str]:
+    """The rule table's regexes that Java, which runs the rules, does not compile."""
+    rows = rules_df.where(F.col("regex").isNotNull()).select("regex").distinct().limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"the rule table has more than {MAX_RULES} patterns")
+    pattern = rules_df.sparkSession.sparkContext._jvm.java.util.regex.Pattern
+    broken = []
+    for row in rows:
         try:
-            re.compile(p)
-        except re.error:
-            return False
-        return True
-
-    return patterns.map(ok).astype(bool)
+            pattern.compile(row["regex"])
+        except IllegalArgumentException:
+            broken.append(row["regex"])
+    return broken
 
 
 def lint_rules(rules_df: DataFrame) -> DataFrame:
@@ -171,14 +170,13 @@ def lint_rules(rules_df: DataFrame) -> DataFrame:
     ``problem`` names the first failed condition: unknown_type, missing_value_set, bad_regex or
     missing_type_list; null when the rule is valid.
     """
-    ensure_workers_import(rules_df.sparkSession)
     t = F.col("expectation_type")
     known = t.isin(*RULE_REGISTRY)
     problem = (
         F.when(~known, F.lit("unknown_type"))
         .when((t == IN_SET) & (F.col("value_set").isNull() | (F.size("value_set") == 0)),
               F.lit("missing_value_set"))
-        .when((t == REGEX) & ~F.coalesce(_regex_compiles(F.col("regex")), F.lit(False)),
+        .when((t == REGEX) & (F.col("regex").isNull() | F.col("regex").isin(broken_patterns(rules_df))),
               F.lit("bad_regex"))
         .when((t == TYPE_LIST) & (F.col("type_list").isNull() | (F.size("type_list") == 0)),
               F.lit("missing_type_list"))

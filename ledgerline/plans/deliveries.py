@@ -48,7 +48,7 @@ def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and re-deliveries per landed file."""
-    return duplicate_audit(read_table(spark, data_dir, "txn_raw"), columns=RAW_COLUMNS)
+    return duplicate_audit(read_table(spark, data_dir, "txn_raw"), columns=["txn_id", "source_file", "landed_at"])
 
 
 def lateness(df: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:

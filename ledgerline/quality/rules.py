@@ -103,7 +103,9 @@ def suite_from_table(rules_df: DataFrame, suite_name: str) -> list[Rule]:
 
 def suite_names(rules_df: DataFrame) -> list[str]:
     """Names of all suites in a rule table, sorted."""
-    rows = rules_df.select("suite_name").distinct().orderBy("suite_name").limit(MAX_RULES).collect()
+    rows = rules_df.select("suite_name").distinct().orderBy("suite_name").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"the rule table has more than {MAX_RULES} suites")
     return [r["suite_name"] for r in rows]
 
 

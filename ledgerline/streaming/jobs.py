@@ -63,9 +63,14 @@ def landed_stream(
     files_per_batch: int | None = None,
     schema: T.StructType = RAW_SCHEMA,
     fmt: str = "parquet",
+    max_file_age: str = "36500d",
 ) -> DataFrame:
-    """A stream of rows from files as they land in ``landing_dir``, oldest file first."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """A stream of rows from files as they land in ``landing_dir``, oldest file first.
+
+    Files older than the newest one by over ``max_file_age`` are never read. Backfills bring files of
+    any age, so the default leaves none out.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", max_file_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(landing_dir)
@@ -244,7 +249,7 @@ def _sale_key(row) -> tuple:
     # Ascending key of the top-sales order: amount descending (null last), address ascending
     # (null last).
     amount, address = row["amount"], row["receiving_address"]
-    return (amount is None, -(amount if amount is not None else 0), address is None, address or "")
+    return (amount is None, amount.copy_negate() if amount is not None else 0, address is None, address or "")
 
 
 def start_top_latest_sales(
@@ -322,59 +327,30 @@ def _arrival() -> F.Column:
     return F.struct(F.unix_micros("landed_at").alias("us"), F.col("source_file").alias("file"))
 
 
-def _after(arrival: F.Column, us: int, file: str) -> F.Column:
-    return (arrival["us"] > F.lit(us)) | ((arrival["us"] == F.lit(us)) & (arrival["file"] > F.lit(file)))
-
-
 def start_dedupe(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Emit each transaction's first delivery exactly once, across batches and restarts.
 
-    The state keeps, per txn_id, its earliest delivery (the smallest ``(landed_at, source_file)``
-    with the whole row) and its latest arrival. Files land in ``(landed_at, file name)`` order, so
-    a txn_id touched by a batch is new exactly when its earliest delivery is later than
-    everything that arrived in earlier batches; each batch records that arrival mark. Rows go to
-    ``<out_dir>/rows/batch=<id>`` and marks to ``<out_dir>/marks/batch=<id>``, both rewritten on
-    replay, so a restarted batch never emits twice.
+    A txn_id is new in the batch that brings its first row, whatever landed before or lands
+    later, and is emitted there with the earliest delivery (the smallest ``(landed_at,
+    source_file)``) that the batch holds. The state keeps the times of the first and the last batch
+    with a row of each txn_id; they are equal only in that first batch. Rows go to
+    ``<out_dir>/rows/batch=<id>``, rewritten on replay, so a restarted batch never emits twice.
     """
     stream = landed_stream(spark, landing_dir, files_per_batch)
     columns = stream.columns
     first = F.min(F.struct(_arrival().alias("arrival"), *[F.col(c) for c in columns])).alias("first")
-    latest = F.max(_arrival()).alias("latest")
-    running = stream.groupBy(F.col("txn_id").alias("__key")).agg(first, latest)
-
-    # The mark of the batch just committed by this query run; after a restart it is read back
-    # from the stored marks of earlier batches.
-    known: dict[int, object] = {}
-
-    def previous_mark(session: SparkSession, batch_id: int):
-        if batch_id - 1 in known:
-            return known[batch_id - 1]
-        marks = read_parquet_optional(session, f"{out_dir}/marks")
-        if marks is None:
-            return None
-        earlier = marks.where(F.col("batch") < batch_id)
-        return earlier.agg(F.max(F.struct("us", "file")).alias("m")).collect()[0]["m"]
+    # A replayed batch keeps its time, which the checkpoint records.
+    timed = stream.withColumn("__batch", F.current_timestamp())
+    running = timed.groupBy(F.col("txn_id").alias("__key")).agg(
+        first, F.min("__batch").alias("seen_first"), F.max("__batch").alias("seen_last"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        previous = previous_mark(batch.sparkSession, batch_id)
-        batch = batch.persist()
-        new = batch if previous is None else batch.where(
-            _after(F.col("first.arrival"), previous["us"], previous["file"]))
+        new = batch.where(F.col("seen_first") == F.col("seen_last"))
         new.select(*[F.col(f"first.{c}").alias(c) for c in columns]).write.mode("overwrite").parquet(
             f"{out_dir}/rows/batch={batch_id:012d}")
-        mark = batch.agg(F.max("latest").alias("m")).select("m.us", "m.file")
-        current = mark.collect()[0]
-        if current["us"] is None:
-            current = previous
-        else:
-            batch.sparkSession.createDataFrame([tuple(current)], "us bigint, file string").write.mode(
-                "overwrite").parquet(f"{out_dir}/marks/batch={batch_id:012d}")
-        known.clear()
-        known[batch_id] = current
-        batch.unpersist()
 
     writer = running.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint_dir, trigger)
