@@ -29,12 +29,15 @@ from ledgerline.operators.graph import connected_components
 from ledgerline.session import ensure_workers_import, work_dir
 
 WIDTH = 5
-#: Coordinates of a point in the trees.
-GROUPS = 64
+#: Coordinates of a point in the trees. A coordinate stops at ``FULL``, which stands for any larger count.
+GROUPS = 256
+FULL = 255
 #: The shingles with the smallest hashes that deal a text to trees; shorter texts use all of theirs.
-MARKS = 64
-#: Of their marks, two linked texts with more shingles share fewer than this once in 10^12 pairs.
-SURE = 20
+MARKS = 32
+#: Two longer texts at the threshold share fewer of their marks than this in one of 10^9 cases.
+SURE = 7
+#: The most rows, of one or two whole numbers, that are sent to all executors to spare a shuffle.
+SHIPPED = 4_000_000
 #: Children of a tree node.
 FAN = 8
 
@@ -57,6 +60,16 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield windows[:0]
 
 
+def pack_set(hashes: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash, which tell the shingles of two texts apart."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def unpack_set(packed: pa.Buffer) -> np.ndarray:
+    parts = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 5)
+    return np.pad(parts, ((0, 0), (0, 3))).view("<u8").ravel()
+
+
 def describe(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_shingles``, ``same`` (a digest of the set) and ``marks`` to each row."""
 
@@ -79,31 +92,41 @@ def with_sets(df: DataFrame, text: str = "text") -> DataFrame:
     def compute():
         def step(batch: pa.RecordBatch) -> list:
             sets = list(shingle_sets(batch.column(text)))
-            counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<i4").tobytes() for s in sets]
-            return [[s.tobytes() for s in sets], counts]
+            counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
+            return [list(map(pack_set, sets)), [np.minimum(c, FULL).astype(np.uint8).tobytes() for c in counts]]
 
         return step
 
     return with_computed(df, "shingles binary, counts binary", compute)
 
 
-def deal_to_trees(points: DataFrame) -> DataFrame:
+def shipped(small: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it has few enough rows."""
+    return F.broadcast(small) if small.count() <= SHIPPED else small
+
+
+def count_holders(points: DataFrame) -> DataFrame:
+    """How many texts hold each mark, ``tree, holders``, without marks of a single text."""
+    marks = points.select(F.explode("marks").alias("tree"))
+    return marks.groupBy("tree").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+
+
+def deal_to_trees(points: DataFrame, holders: DataFrame) -> DataFrame:
     """One row per text and tree: ``id, n, tree, known``, from ``id, n, marks``.
 
     Marks are ordered by how many texts hold them. Of texts that share ``need`` marks or more, the
     first shared mark comes before the last ``need - 1`` of either, so those deal no text. Marks
     of a single text lead nowhere and are left out. ``known`` is the share of a text's marks that others hold.
     """
-    held = points.select("id", "n", F.size("marks").alias("size"), F.explode("marks").alias("tree"))
-    holders = held.groupBy("tree").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    held = points.select("id", F.col("n").cast("int").alias("n"), F.explode("marks").alias("tree"))
     need = F.when(F.col("n") <= MARKS * 3 // 4, F.ceil(F.col("n") * 3 / 4)).otherwise(SURE)
-    ranked = held.join(holders, "tree").groupBy("id", "n", "size").agg(
+    ranked = held.join(holders, "tree").groupBy("id", "n").agg(
         F.array_sort(F.collect_list(F.struct("holders", "tree"))).alias("shared"))
     # The marks of single texts are the first in that order, so they use up places.
     places = F.size("shared") - need + 1
     return ranked.where(places > 0).select(
         "id", "n", F.explode(F.slice("shared", F.lit(1), places.cast("int"))["tree"]).alias("tree"),
-        (F.size("shared") / F.col("size")).alias("known"))
+        (F.size("shared") / F.least("n", F.lit(MARKS))).alias("known"))
 
 
 def could_link(n_a: Column, n_b: Column) -> Column:
@@ -123,7 +146,8 @@ def centre_pairs(dealt: DataFrame) -> DataFrame:
 
 def _bound(counts: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the summed smaller coordinates allow a link, for pairs of points or boxes."""
-    return 7 * np.minimum(counts[a], counts[b]).sum(axis=1) >= 3 * (sizes[a] + sizes[b])
+    smaller = np.minimum(counts[a], counts[b])
+    return (7 * smaller.sum(axis=1, dtype=np.int64) >= 3 * (sizes[a] + sizes[b])) | (smaller == FULL).any(axis=1)
 
 
 def tree_pairs(counts: np.ndarray, sizes: np.ndarray, family: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,22 +187,38 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, family: np.ndarray) -> tup
     return tuple(np.concatenate(side) if found else np.zeros(0, np.int64) for side in (zip(*found, strict=True) if found else ((), ())))
 
 
+def _met_before(tree: int, trees: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For pairs of rows that meet in ``tree``, whether they also meet in a tree of a smaller number."""
+    row = np.repeat(np.arange(len(trees)), trees.value_lengths().to_numpy())
+    value = trees.flatten().to_numpy()
+    names, place, holders = np.unique(value, return_inverse=True, return_counts=True)
+    use = (names < tree) & (holders > 1)
+    column = np.cumsum(use) - 1
+    holds = np.zeros((len(trees), max(int(use.sum()), 1)), dtype=bool)
+    holds[row[use[place]], column[place[use[place]]]] = True
+    bits = np.packbits(holds, axis=1)
+    parts = np.array_split(np.arange(len(a)), len(a) * bits.shape[1] // (1 << 24) + 1)
+    return np.concatenate([(bits[a[p]] & bits[b[p]]).any(axis=1) for p in parts])
+
+
 def search_trees(dealt: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of texts of different families that a tree's bound lets through.
 
-    ``dealt`` has ``id, n, tree, family, counts``.
+    ``dealt`` has ``id, n, family, counts`` and, in ``trees`` and one at a time in ``tree``, the
+    trees of a text. A pair comes from the first tree that it shares.
     """
     ensure_workers_import(dealt.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):
-            counts = np.stack([np.frombuffer(c, dtype="<i4") for c in unit.column("counts").to_pylist()])
+            counts = np.stack([np.frombuffer(c, dtype=np.uint8) for c in unit.column("counts").to_pylist()])
             ids, block = unit.column("id").to_numpy(), unit.column("block").to_numpy()
             a, b = tree_pairs(counts, unit.column("n").to_numpy(), unit.column("family").to_numpy())
             if not unit.column("within")[0].as_py() or block[0] != block[-1]:
                 a, b = a[block[a] != block[b]], b[block[a] != block[b]]
             if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+                new = ~_met_before(unit.column("tree")[0].as_py(), unit.column("trees").combine_chunks(), a, b)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a[new]]), pa.array(ids[b[new]])], names=["a", "b"])
 
     pairs = in_blocks(dealt, "tree", "id").mapInArrow(run, "a long, b long")
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -194,7 +234,7 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             linked = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
+                a, b = (unpack_set(s.as_buffer()) for s in (x, y))
                 union = np.sort(np.concatenate((a, b)), kind="stable")
                 shared = int((union[1:] == union[:-1]).sum())
                 linked.append(100 * shared >= 75 * (len(union) - shared))
@@ -222,16 +262,19 @@ def link_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     filled = rows.where("n_shingles > 0")
     firsts = stored(filled.groupBy("same").agg(F.min("id").alias("first")), "firsts")
     points = filled.join(firsts, F.col("id") == F.col("first")).select("id", F.col("n_shingles").alias("n"), "marks")
-    dealt = stored(deal_to_trees(points), "dealt")
-    sets = stored(with_sets(texts.join(dealt.select("id").distinct(), "id")), "sets").drop("text")
+    holders = stored(count_holders(points), "holders")
+    dealt = stored(deal_to_trees(points, shipped(holders)), "dealt")
+    wanted = shipped(stored(dealt.select("id").distinct(), "wanted"))
+    sets = stored(with_sets(texts.join(wanted, "id")).drop("text"), "sets")
 
     near = stored(verify(centre_pairs(dealt), sets), "near")
-    nodes = dealt.select(F.col("id").alias("node")).distinct()
+    nodes = sets.select(F.col("id").alias("node"))
     families = stored(connected_components(nodes, near.distinct()), "families").withColumnRenamed("component", "family")
     placed = dealt.join(families, F.col("id") == F.col("node")).select("id", "n", "tree", "family")
     mixed = placed.groupBy("tree").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
-    open_trees = placed.join(mixed.select("tree"), "tree").join(sets.select("id", "counts"), "id")
-    rest = stored(verify(search_trees(open_trees), sets), "rest")
+    open_trees = placed.join(mixed.select("tree"), "tree").groupBy("id", "n", "family").agg(F.collect_list("tree").alias("trees"))
+    points = open_trees.join(sets.select("id", "counts"), "id").withColumn("tree", F.explode("trees"))
+    rest = stored(verify(search_trees(points), sets), "rest")
 
     edges = near.union(rest).distinct()
     linked = connected_components(firsts.select(F.col("first").alias("node")), edges)
