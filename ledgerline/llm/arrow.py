@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from ledgerline.session import ensure_workers_import
 
 
+#: Rows computed at a time, which bounds what a task holds besides Spark's own batches.
+ROWS = 1024
+
+
 def with_computed(
     df: DataFrame,
     schema: str,
@@ -34,7 +38,7 @@ def with_computed(
 
         types = [to_arrow_type(f.dataType) for f in added]
         step = compute()
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             new = [
                 x.cast(t) if isinstance(x, pa.Array) else pa.array(x, type=t)
                 for x, t in zip(step(batch), types, strict=True)

@@ -168,7 +168,7 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, family: np.ndarray) -> tup
     waiting = [(len(levels) - 1, a, b)]
     while waiting:
         level, a, b = waiting.pop()
-        if len(a) > 1 << 16:
+        if len(a) > 1 << 14:
             waiting += [(level, x, y) for x, y in zip(np.array_split(a, 2), np.array_split(b, 2), strict=True)]
             continue
         c, s, low, high = levels[level]
@@ -197,7 +197,7 @@ def _met_before(tree: int, trees: pa.Array, a: np.ndarray, b: np.ndarray) -> np.
     holds = np.zeros((len(trees), max(int(use.sum()), 1)), dtype=bool)
     holds[row[use[place]], column[place[use[place]]]] = True
     bits = np.packbits(holds, axis=1)
-    parts = np.array_split(np.arange(len(a)), len(a) * bits.shape[1] // (1 << 24) + 1)
+    parts = np.array_split(np.arange(len(a)), len(a) * bits.shape[1] // (1 << 22) + 1)
     return np.concatenate([(bits[a[p]] & bits[b[p]]).any(axis=1) for p in parts])
 
 

@@ -27,7 +27,7 @@ END = "\n"
 class PrefixEncoder:
     """Encodes words by the vocabulary and merges of a ``tokenizers`` JSON file."""
 
-    def __init__(self, path: str, most_kept: int = 300_000):
+    def __init__(self, path: str, most_kept: int = 200_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]

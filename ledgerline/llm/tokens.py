@@ -45,7 +45,7 @@ class WordMemory(dict):
     depends on what precedes them. Looking one up raises ``KeyError``.
     """
 
-    def __init__(self, encoding: tiktoken.Encoding, most: int = 400_000):
+    def __init__(self, encoding: tiktoken.Encoding, most: int = 200_000):
         super().__init__()
         self.encoding, self.most = encoding, most
 

@@ -40,7 +40,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def row_slices(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def row_slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole rows; nulls count as empty texts.
 
     Yields each run's bytes and its row offsets in them. A run holds at most ``most_bytes``, or
