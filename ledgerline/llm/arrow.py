@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline.session import ensure_workers_import
@@ -15,6 +15,17 @@ from ledgerline.session import ensure_workers_import
 ROWS = 1024
 
 
+#: Bytes that Spark puts into one Arrow batch; its own limit of 10,000 rows is much for long texts.
+BATCH_BYTES = 4 << 20
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own."""
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, BATCH_BYTES)
+
+
 def with_computed(
     df: DataFrame,
     schema: str,
@@ -27,6 +38,7 @@ def with_computed(
     whatever its letter case.
     """
     ensure_workers_import(df.sparkSession)
+    small_batches(df.sparkSession)
     added = T._parse_datatype_string(schema)
     names = {f.name.lower() for f in added}
     kept = [f for f in df.schema if f.name.lower() not in names]
@@ -37,6 +49,8 @@ def with_computed(
         from pyspark.sql.pandas.types import to_arrow_type
 
         types = [to_arrow_type(f.dataType) for f in added]
+        # Arrow's own allocator keeps what it frees, which adds up over a worker's tasks.
+        pa.set_memory_pool(pa.system_memory_pool())
         step = compute()
         for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             new = [
