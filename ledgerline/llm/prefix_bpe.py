@@ -42,16 +42,17 @@ class PrefixEncoder:
             a, b, whole = vocab[left], vocab[right], vocab[left + right]
             self.rank[a, b] = rank
             self.parts.setdefault(whole, (a, b, rank))
+        self.sound: dict[int, bool] = {}
         self.matcher = ahocorasick.Automaton()
         for token, i in vocab.items():
-            if token not in self.special:
+            if token not in self.special and self._is_sound(i):
                 shown = token[: -len(self.suffix)] + END if self.suffix and token.endswith(self.suffix) else token
                 self.matcher.add_word(shown, (i, len(shown)))
         self.matcher.make_automaton()
         self.splitter = Tokenizer.from_file(path)
+        self.normalizer, self.pre_tokenizer = self.splitter.normalizer, self.splitter.pre_tokenizer
         self.most_kept = most_kept
         self.fitting: dict[tuple[int, int], bool] = {}
-        self.sound: dict[int, bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
 
     def _apart(self, a: int, b: int, until: int = NEVER) -> bool:
@@ -79,12 +80,11 @@ class PrefixEncoder:
         return self.sound[token]
 
     def _fits(self, before: int, token: int) -> bool:
-        pair = before, token
-        if pair not in self.fitting:
-            if len(self.fitting) >= self.most_kept:
-                self.fitting.clear()
-            self.fitting[pair] = self._apart(before, token)
-        return self.fitting[pair]
+        """Whether ``token`` can follow ``before``, remembered for the next time."""
+        if len(self.fitting) >= self.most_kept:
+            self.fitting.clear()
+        self.fitting[before, token] = fits = self._apart(before, token)
+        return fits
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of one word, given in the byte-level alphabet."""
@@ -92,12 +92,18 @@ class PrefixEncoder:
             return self.words[word]
         shown = word + END if self.suffix else word
         last: list[tuple[int, int] | None] = [None] * (len(shown) + 1)
-        for end, (token, length) in self.matcher.iter(shown):
-            start = end + 1 - length
-            if last[end + 1] is None and self._is_sound(token):
-                before = last[start]
-                if start == 0 or (before is not None and self._fits(before[0], token)):
-                    last[end + 1] = token, length
+        known = self.fitting.get
+        for end, match in self.matcher.iter(shown):
+            if last[end + 1] is None:
+                token, length = match
+                if length > end:
+                    last[end + 1] = match
+                    continue
+                before = last[end + 1 - length]
+                if before is not None:
+                    fits = known((before[0], token))
+                    if fits or (fits is None and self._fits(before[0], token)):
+                        last[end + 1] = match
         ids, at = [], len(shown)
         while at:
             if last[at] is None:
@@ -117,8 +123,8 @@ class PrefixEncoder:
             if special:
                 ids.append(self.special[part])
                 continue
-            clean = self.splitter.normalizer.normalize_str(part) if self.splitter.normalizer else part
-            for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(clean):
+            clean = self.normalizer.normalize_str(part) if self.normalizer else part
+            for word, _ in self.pre_tokenizer.pre_tokenize_str(clean):
                 ids.extend(self.encode_word(word))
         return ids
 
@@ -145,21 +151,34 @@ class PrefixEncoder:
 
 
 class TextMemory(dict):
-    """Stretches of text without spaces, to the number of their ids, the ids and the tokens as text."""
+    """Stretches of text without spaces, to the number of their ids, the ids and the tokens as text.
+
+    When half of what may be kept is new, the older half is forgotten, so frequent stretches stay.
+    """
 
     def __init__(self, encoder: PrefixEncoder):
         super().__init__()
         self.encoder = encoder
+        self.older: dict[str, tuple[int, str, str]] = {}
+        self.folds = encoder.normalizer is not None and encoder.normalizer.normalize_str("AZ") == "az"
 
     def __missing__(self, part: str) -> tuple[int, str, str]:
-        ids = self.encoder.encode(part)
-        found = len(ids), " ".join(map(str, ids)), " ".join(self.encoder.name[i] for i in ids)
-        if len(self) >= self.encoder.most_kept:
+        found = self.older.get(part) or self._encode(part)
+        if len(self) >= self.encoder.most_kept // 2:
+            self.older = dict(self)
             self.clear()
         if len(part) <= 64:
             self[part] = found
         return found
 
+    def _encode(self, part: str) -> tuple[int, str, str]:
+        # Letters of ASCII are one word and stand for themselves, so they need no splitting.
+        if part.isascii() and part.isalpha():
+            ids = self.encoder.encode_word(part.lower() if self.folds else part)
+        else:
+            ids = self.encoder.encode(part)
+        return len(ids), " ".join(map(str, ids)), " ".join(map(self.encoder.name.__getitem__, ids))
+
 
 _memories: dict[str, TextMemory] = {}
 
