@@ -7,7 +7,7 @@ text exactly as delivered, with null as a group of its own, so dirty spellings s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import clean_measure, normalize_separator
@@ -68,6 +68,28 @@ def risk_by_region_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def risk_by_region_top_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's mean risk moved since its last landing day, largest moves of a day first.
+
+    Days are UTC dates of landing; days on which a region has no usable score are skipped. Only
+    the means of regions and days are compared, never single rows.
+    """
+    scored = read_table(spark, data_dir, "txn_raw").where(F.col("landed_at").isNotNull()).select(
+        epoch_to_date(F.unix_seconds("landed_at")).alias("landing_date"), "location_region",
+        clean_measure("risk_score").alias("risk"))
+    daily = grouped_mean(scored, ["landing_date", "location_region"], "risk", "avg_risk_score", None,
+                         extra=[F.count("risk").alias("scored_rows")]).where("scored_rows > 0")
+    days = Window.partitionBy("location_region").orderBy("landing_date")
+    values = ["landing_date", "avg_risk_score", "scored_rows"]
+    before = {"previous_date" if v == "landing_date" else f"previous_{v}": F.lag(v).over(days) for v in values}
+    moved = daily.withColumns(before).where(F.col("previous_date").isNotNull()).withColumn(
+        "change", (F.col("avg_risk_score") - F.col("previous_avg_risk_score")).cast("decimal(38,4)"))
+    rank = F.row_number().over(Window.partitionBy("landing_date").orderBy(
+        F.abs("change").desc(), F.col("location_region").asc_nulls_last()))
+    return moved.withColumn("change_rank", rank).select(
+        "landing_date", "location_region", "avg_risk_score", "scored_rows", *before, "change", "change_rank")
+
+
 def risk_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cleaned risk score and rows per UTC hour of day (null hour for unusable times)."""
     df = _raw(spark, data_dir).withColumn("hour", epoch_to_hour("timestamp"))
@@ -376,3 +398,19 @@ SELECT txn_id, receiving_address, timestamp,
             ORDER BY {q.valid_epoch('timestamp')} DESC NULLS LAST, txn_id DESC) AS INTEGER) AS recency_rank
 FROM txn_raw WHERE transaction_type = 'sale'
 """
+
+RISK_BY_REGION_TOP_CHANGES_SQL = f"""
+WITH daily AS (
+  SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landing_date, location_region,
+         {q.mean4('risk')} AS avg_risk_score, count(risk) AS scored_rows
+  FROM (SELECT *, {q.clean_measure('risk_score')} AS risk FROM txn_raw WHERE landed_at IS NOT NULL)
+  GROUP BY ALL HAVING count(risk) > 0),
+compared AS (
+  SELECT *, lag(landing_date) OVER w AS previous_date, lag(avg_risk_score) OVER w AS previous_avg_risk_score,
+         lag(scored_rows) OVER w AS previous_scored_rows
+  FROM daily WINDOW w AS (PARTITION BY location_region ORDER BY landing_date))
+SELECT *, avg_risk_score - previous_avg_risk_score AS change,
+       CAST(row_number() OVER (PARTITION BY landing_date ORDER BY abs(avg_risk_score - previous_avg_risk_score) DESC,
+            location_region ASC NULLS LAST) AS INTEGER) AS change_rank
+FROM compared WHERE previous_date IS NOT NULL
+"""

@@ -20,7 +20,7 @@ from ledgerline.operators.profiling import infer_csv_types
 from ledgerline.operators.profiling import missing_value_profile as _missing
 from ledgerline.operators.sketches import frequent_items
 from ledgerline.plans import sqltext as q
-from ledgerline.plans.silver import silver_changes
+from ledgerline.plans.silver import clean_to_silver, silver_changes
 from ledgerline.quality import contract as qc
 from ledgerline.quality.rules import (
     IN_SET,
@@ -119,6 +119,46 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
+def repair(rows: DataFrame, rules) -> DataFrame:
+    """``rows`` with region names in their allowed spelling and risk scores without white space.
+
+    A region is repaired if it equals an allowed value but for letter case, surrounding white space and
+    no-break spaces; a risk score of 'none' becomes 0. Everything else stays as delivered.
+    """
+    def bare(text):
+        return F.regexp_replace(text, r"\A\s+|\s+\z", "")
+
+    region, risk = F.col("location_region"), bare(F.col("risk_score"))
+    key = F.lower(bare(F.translate(region, "\u00a0", " ")))
+    allowed = [v for r in rules if r.expectation_type == IN_SET and r.column_name == "location_region" for v in r.value_set]
+    known = F.coalesce(*[F.when(key == v.lower(), F.lit(v)) for v in allowed], region)
+    return rows.withColumns({
+        "location_region": known, "risk_score": F.when(F.lower(risk) == "none", F.lit("0")).otherwise(risk)})
+
+
+def release_repaired(raw: DataFrame, rules, target: str) -> DataFrame:
+    """Repair the rows that break a row rule and release those that then break none.
+
+    Under ``target``, ``silver`` receives the good and the released rows, cleaned, and ``quarantine`` the others
+    as delivered. Returns the repaired rows with ``failed_rules``, ``remaining_rules`` and ``released``.
+    """
+    tagged = qc.failed_rules(raw, rules)
+    as_sent = F.struct(*raw.columns).alias("sent")
+    bad = qc.failed_rules(repair(tagged.where(F.size("failed_rules") > 0).select("*", as_sent), rules), rules, "remaining_rules")
+    write_parquet(bad.withColumn("released", F.size("remaining_rules") == 0), f"{target}/judged")
+    judged = raw.sparkSession.read.parquet(f"{target}/judged")
+    good = tagged.where(F.size("failed_rules") == 0).select(raw.columns)
+    write_parquet(clean_to_silver(good.unionByName(judged.where("released").select(raw.columns))), f"{target}/silver")
+    write_parquet(judged.where("NOT released").select("sent.*", "failed_rules"), f"{target}/quarantine")
+    return judged.drop("sent")
+
+
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows after repair, with the rules they broke, those they still break, and the outcome."""
+    judged = release_repaired(_raw(spark, data_dir), _suite(spark, data_dir), work_dir(spark, "release"))
+    return judged.select("txn_id", "source_file", "location_region", "risk_score", "failed_rules", "remaining_rules", "released")
+
+
 def quality_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-rule counts of the raw contract per landed file."""
     out = qc.validate_by(_raw(spark, data_dir), _suite(spark, data_dir), ["source_file"])
