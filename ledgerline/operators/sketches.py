@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import ensure_workers_import
+from ledgerline.session import checkpoint_root, ensure_workers_import
 
 
 def _prune(counts: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -60,7 +60,7 @@ def frequent_items(
     items: DataFrame,
     group: str,
     value: str,
-    k: int = 1000,
+    k: int = 999,
     min_share: float = 0.0075,
 ) -> DataFrame:
     """Frequent values per group with estimated counts.
@@ -68,12 +68,15 @@ def frequent_items(
     ``items`` has one row per occurrence; ``group`` is an integer column and ``value`` a text
     column (null is a value). Returns ``group, value, occurrences, group_total`` for values whose
     estimate reaches ``min_share`` of the group's total. Estimates are at most
-    ``group_total / (k + 1)`` below the true count.
+    ``group_total / (k + 1)`` below the true count. Up to 999 counters, Spark limits the ranking of a
+    group before the shuffle. The summaries are stored once, so the items are read once.
     """
     ensure_workers_import(items.sparkSession)
     renamed = items.select(F.col(group).cast("long").alias("g"), F.col(value).cast("string").alias("v"))
     partial = renamed.mapInPandas(_summaries(k), "kind string, g long, v string, n long")
     merged = partial.groupBy("kind", "g", "v").agg(F.sum("n").alias("n"))
+    checkpoint_root(items.sparkSession)
+    merged = merged.checkpoint()
     totals = merged.where(F.col("kind") == "total").select("g", F.col("n").alias("group_total"))
     counters = merged.where(F.col("kind") == "item").drop("kind")
     w = Window.partitionBy("g").orderBy(F.col("n").desc(), F.col("v").asc_nulls_first())

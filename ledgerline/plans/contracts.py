@@ -89,7 +89,7 @@ def unexpected_values(spark: SparkSession, data_dir: str, top: int = 20) -> Data
 
 
 def approx_frequent_unexpected_values(
-    spark: SparkSession, data_dir: str, k: int = 1000, min_share: float = 0.0075
+    spark: SparkSession, data_dir: str, k: int = 999, min_share: float = 0.0075
 ) -> DataFrame:
     """Frequent unexpected values per row rule, found with bounded-memory summaries.
 

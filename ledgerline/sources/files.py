@@ -111,26 +111,33 @@ def read_raw_csv(
     path: str,
     schema: T.StructType | None = RAW_SCHEMA,
     timezone: str = "UTC",
+    multi_line: bool = False,
+    bad_lines: str | None = None,
 ) -> DataFrame:
     """Read header CSV files into the raw layer, keeping text exactly as delivered.
 
-    With a declared ``schema`` there is no inference pass. Leading and trailing spaces are kept,
-    values may span lines when quoted, and timestamps are read in ``timezone``. With
+    With a declared ``schema`` there is no inference pass. Leading and trailing spaces are kept and
+    timestamps are read in ``timezone``. Large files are split over tasks, unless ``multi_line``
+    allows quoted values to span lines. A malformed line ends the run; with ``bad_lines`` and a
+    declared schema it is kept whole in a text column of that name, which is null in good rows. With
     ``schema=None`` types are inferred the way the contract's type rule observes them. A missing
     folder raises :class:`InputNotFoundError` before any work starts.
     """
     require_path(spark, path)
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timeZone", timezone)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE" if bad_lines else "FAILFAST")
     )
     if schema is not None:
+        if bad_lines:
+            schema = T.StructType([*schema.fields, T.StructField(bad_lines, T.StringType())])
+            reader = reader.option("columnNameOfCorruptRecord", bad_lines)
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", True)

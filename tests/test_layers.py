@@ -116,14 +116,24 @@ def test_metrics_observed_during_write(spark, tiny_dir):
     got = layers.write_with_quality_metrics(spark, tiny_dir).collect()[0]
     raw = spark.read.parquet(f"{tiny_dir}/txn_raw.parquet")
     assert got.rows == raw.count()
-    assert got.null_region == raw.where(F.col("location_region").isNull()).count()
+    number = r"^[0-9]+(\.[0-9]+)?$"
+    regions = ["Europe", "South America", "Asia", "Africa", "North America"]
+    want = {
+        "null_region": "location_region IS NULL",
+        "bad_region": F.col("location_region").isNotNull() & ~F.col("location_region").isin(regions),
+        "null_address": "receiving_address IS NULL",
+        "missing_amount": "amount IS NULL OR lower(amount) = 'none'",
+        "missing_risk": "risk_score IS NULL OR lower(risk_score) = 'none'",
+        "bad_risk_text": F.col("risk_score").isNotNull() & ~F.col("risk_score").rlike(number),
+    }
+    assert {name: got[name] for name in want} == {name: raw.where(rule).count() for name, rule in want.items()}
 
 
 def test_preview_is_first_rows(spark, tiny_dir):
     rows = layers.layer_preview(spark, tiny_dir).collect()
     assert len(rows) == 100
-    ids = [r.txn_id for r in rows]
-    assert ids == sorted(ids)
+    ids = sorted(r.txn_id for r in spark.read.parquet(f"{tiny_dir}/txn_raw.parquet").select("txn_id").collect())
+    assert [r.txn_id for r in rows] == ids[:100]
 
 
 def test_empty_layer_is_reported_empty(spark, tiny_dir):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import analytics, changes, contracts, transfers
 from ledgerline.sources import lines
+from ledgerline.sources.files import RAW_COLUMNS, read_raw_csv
 from tests.conftest import duck_rows, spark_rows
 
 CASES = [
@@ -76,3 +77,14 @@ def test_delivered_lines_agree_with_a_csv_reader(spark, sf_dir):
     got = lines.tolerant_csv_ingest(spark, sf_dir)
     assert sorted(r.file_name for r in got.select("file_name").collect()) == want
     assert 0 < got.where("malformed_line IS NOT NULL").count() < len(want) / 2
+
+
+def test_raw_csv_keeps_bad_lines_when_asked(spark, tmp_path):
+    # Made up for the test: one good line and one cut short.
+    header = ",".join(RAW_COLUMNS)
+    good = "1,5,a,b,2,sale,Asia,1.2,3,4,x,y,9,z,2024-01-01 00:00:00,f"
+    (tmp_path / "a.csv").write_text(f"{header}\n{good}\n7,8\n")
+    rows = read_raw_csv(spark, str(tmp_path), bad_lines="bad").collect()
+    assert {(r.txn_id, r.bad) for r in rows} == {(1, None), (7, "7,8")}
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        read_raw_csv(spark, str(tmp_path)).collect()
