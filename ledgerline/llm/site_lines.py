@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Parts into which the pages of each site are dealt while lines are removed.
+PARTS = 16
+
 
 def common_lines(df: DataFrame, site: str, text: str, most_share: float, least_pages: int) -> DataFrame:
     """Per site, the hashes of its common lines: ``__site, __common``.
@@ -45,7 +48,10 @@ def drop_site_lines(
     Repeated rows are treated alike; an input column ``dropped_lines`` is replaced.
     """
     sites = common_lines(df, site, text, most_share, least_pages)
-    joined = df.drop("dropped_lines").join(sites, F.col(f"`{site}`") == F.col("__site"), "left")
+    # Each site's few lines go to every part of its pages, so a large site is spread over tasks.
+    sites = sites.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    part = F.pmod(F.xxhash64(text), F.lit(PARTS))
+    joined = df.drop("dropped_lines").join(sites, (F.col(f"`{site}`") == F.col("__site")) & (part == F.col("__part")), "left")
     lines = F.split(text, "\n")
     kept = F.when(F.col("__common").isNotNull(), F.filter(
         lines, lambda line: ~F.array_contains("__common", F.xxhash64(F.trim(line)))))
