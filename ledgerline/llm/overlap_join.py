@@ -258,10 +258,11 @@ def link_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = stored(describe(texts), "points")
-    filled = rows.where("n_shingles > 0")
-    firsts = stored(filled.groupBy("same").agg(F.min("id").alias("first")), "firsts")
-    points = filled.join(firsts, F.col("id") == F.col("first")).select("id", F.col("n_shingles").alias("n"), "marks")
+    rows = stored(describe(texts), "rows")
+    # Rows with equal sets have equal sizes and marks, so any row's will do.
+    points = stored(rows.where("n_shingles > 0").groupBy("same").agg(
+        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("marks").alias("marks")), "points")
+    firsts = points.select("same", F.col("id").alias("first"))
     holders = stored(count_holders(points), "holders")
     dealt = stored(deal_to_trees(points, shipped(holders)), "dealt")
     wanted = shipped(stored(dealt.select("id").distinct(), "wanted"))
