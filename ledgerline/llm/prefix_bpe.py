@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,6 +24,37 @@ NEVER = 1 << 60
 #: Stands for the end of a word inside the matcher; byte-level texts hold no such character.
 END = "\n"
 
+#: The byte-level alphabet: printable bytes stand for themselves, the others for characters from 256 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+
+
+def latin_splitter(spec: dict) -> Callable[[str], list[str]] | None:
+    """What the file does to a stretch of printable Latin characters, as one function.
+
+    For files that at most lower-case such a stretch, and split it by one pattern into byte-level
+    words; None for others. Below U+0250 the letters are the same in every version of Unicode.
+    """
+    match spec["pre_tokenizer"]:
+        case {"pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]}:
+            find = regex.compile(pattern).findall
+        case _:
+            return None
+    steps = (spec["normalizer"] or {}).get("normalizers", [])
+    kinds = [s["type"] for s in steps if s != {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+    if sorted(kinds) != ["Lowercase", "NFC"]:
+        return None
+
+    def split(part: str) -> list[str]:
+        if part.isascii():
+            return [part.lower()] if part.isalpha() else find(part.lower())
+        return [w.encode().decode("latin-1").translate(ALPHABET) for w in find(part.lower())]
+
+    return split
+
 
 class PrefixEncoder:
     """Encodes words by the vocabulary and merges of a ``tokenizers`` JSON file."""
@@ -51,9 +83,10 @@ class PrefixEncoder:
         self.matcher.make_automaton()
         self.splitter = Tokenizer.from_file(path)
         self.normalizer, self.pre_tokenizer = self.splitter.normalizer, self.splitter.pre_tokenizer
+        self.split_latin = latin_splitter(spec)
         self.most_kept = most_kept
         self.fitting: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, list[int]] = {}
 
     def _apart(self, a: int, b: int, until: int = NEVER) -> bool:
         """Whether no merge joins the end of token ``a`` to the start of ``b`` before merge ``until``."""
@@ -86,10 +119,8 @@ class PrefixEncoder:
         self.fitting[before, token] = fits = self._apart(before, token)
         return fits
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> list[int]:
         """The ids of one word, given in the byte-level alphabet."""
-        if word in self.words:
-            return self.words[word]
         shown = word + END if self.suffix else word
         last: list[tuple[int, int] | None] = [None] * (len(shown) + 1)
         known = self.fitting.get
@@ -111,9 +142,15 @@ class PrefixEncoder:
             token, length = last[at]
             ids.append(token)
             at -= length
-        if len(self.words) >= self.most_kept:
-            self.words.clear()
-        self.words[word] = tuple(reversed(ids))
+        ids.reverse()
+        return ids
+
+    def recall_word(self, word: str) -> list[int]:
+        """The ids of one word, remembered for the next time."""
+        if word not in self.words:
+            if len(self.words) >= self.most_kept:
+                self.words.clear()
+            self.words[word] = self.encode_word(word)
         return self.words[word]
 
     def encode(self, text: str) -> list[int]:
@@ -125,7 +162,7 @@ class PrefixEncoder:
                 continue
             clean = self.normalizer.normalize_str(part) if self.normalizer else part
             for word, _ in self.pre_tokenizer.pre_tokenize_str(clean):
-                ids.extend(self.encode_word(word))
+                ids.extend(self.recall_word(word))
         return ids
 
     def _segments(self, text: str) -> list[tuple[bool, str]]:
@@ -160,7 +197,6 @@ class TextMemory(dict):
         super().__init__()
         self.encoder = encoder
         self.older: dict[str, tuple[int, str, str]] = {}
-        self.folds = encoder.normalizer is not None and encoder.normalizer.normalize_str("AZ") == "az"
 
     def __missing__(self, part: str) -> tuple[int, str, str]:
         found = self.older.get(part) or self._encode(part)
@@ -172,12 +208,15 @@ class TextMemory(dict):
         return found
 
     def _encode(self, part: str) -> tuple[int, str, str]:
-        # Letters of ASCII are one word and stand for themselves, so they need no splitting.
-        if part.isascii() and part.isalpha():
-            ids = self.encoder.encode_word(part.lower() if self.folds else part)
+        encoder = self.encoder
+        latin = encoder.split_latin and part and part.isprintable() and max(part) < "\u0250"
+        if latin and not any(token in part for token in encoder.special):
+            words = encoder.split_latin(part)
+            # A stretch of one word is remembered here, so not a second time as a word.
+            ids = encoder.encode_word(words[0]) if len(words) == 1 else [i for w in words for i in encoder.recall_word(w)]
         else:
-            ids = self.encoder.encode(part)
-        return len(ids), " ".join(map(str, ids)), " ".join(map(self.encoder.name.__getitem__, ids))
+            ids = encoder.encode(part)
+        return len(ids), " ".join(map(str, ids)), " ".join(map(encoder.name.__getitem__, ids))
 
 
 _memories: dict[str, TextMemory] = {}
