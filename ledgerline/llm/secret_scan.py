@@ -95,11 +95,32 @@ def train(labelled: DataFrame) -> list[float]:
     return [round(math.log(chance(True, p) / chance(False, p)), 4) for p in range(128 * 128)]
 
 
+def _uncovered(span: Column, fixed: Column) -> Column:
+    """The stretches of ``span`` that no span of ``fixed`` covers. ``fixed`` is in order of start."""
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"),
+                                span["kind"].alias("kind"))).cast(SPAN)
+
+    def walk(state: Column, cover: Column) -> Column:
+        more = F.concat(state["found"], stretch(state["at"], cover["start"]))
+        return F.struct(F.greatest(state["at"], cover["end"]).alias("at"),
+                        F.when(cover["start"] > state["at"], more).otherwise(state["found"]).cast(SPAN).alias("found"))
+
+    def close(state: Column) -> Column:
+        return F.when(state["at"] < span["end"], F.concat(state["found"], stretch(state["at"], span["end"]))).otherwise(
+            state["found"])
+
+    touching = F.filter(fixed, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+    begin = F.struct(span["start"].alias("at"), F.array().cast(SPAN).alias("found"))
+    return F.aggregate(touching, begin, walk, close)
+
+
 def find_secrets(df: DataFrame, ratios: list[float], text: str = "text", margin: float = 12.0) -> DataFrame:
     """Add ``secrets``, the spans of each text's secrets by start, then kind.
 
-    A span has ``start``, ``end`` (exclusive, in code points), ``kind`` and the ``rank`` of its kind. Strings
-    that overlap a pattern's span are not judged again. A null or empty text has none. An input
+    A span has ``start``, ``end`` (exclusive, in code points), ``kind`` and the ``rank`` of its kind. Of
+    a long string that patterns cover in part, each other stretch is judged by itself. A null or empty text has none. An input
     column ``secrets`` is replaced.
     """
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -112,10 +133,10 @@ def find_secrets(df: DataFrame, ratios: list[float], text: str = "text", margin:
     def secret(span: Column) -> Column:
         string = F.substring(whole, span["start"] + 1, span["end"] - span["start"])
         ratio = F.aggregate(_characters(string), F.lit(0.0), lambda total, pair: total + F.element_at(table, pair + 1))
-        clear = ~F.exists("__fixed", lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-        return clear & (ratio > margin)
+        return ratio > margin
 
-    found = df.withColumn("__fixed", fixed).withColumn("__strings", strings)
+    found = df.withColumn("__fixed", F.array_sort(fixed)).withColumn("__strings", strings).withColumn(
+        "__strings", F.flatten(F.transform("__strings", lambda span: _uncovered(span, F.col("__fixed")))))
     return found.withColumn(
         "secrets", F.array_sort(F.concat("__fixed", F.filter("__strings", secret)))).drop("__fixed", "__strings")
 
