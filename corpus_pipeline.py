@@ -31,9 +31,17 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    groups = overlap_join.link_copies(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi")
+    """One document, that with the smallest id, of each group of near copies.
+
+    Ids may be null or repeated, so rows are told apart by a number, stored so that it stays the same.
+    """
+    folder = work_dir(spark, "one-copy")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = overlap_join.link_copies(rows, "__row").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = groups.groupBy("component_id").agg(first.alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
