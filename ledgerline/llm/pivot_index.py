@@ -38,36 +38,63 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def choose_pivots(vectors: DataFrame, count: int, closest: float = 0.6) -> np.ndarray:
-    """About ``count`` of the distinct vectors, chosen by a hash of their components.
+def pivot_count(vectors: int) -> int:
+    """The most pivots for so many distinct vectors of one length."""
+    return min(4096, max(64, math.isqrt(vectors * 3 // 2)))
 
-    Of vectors with a cosine over ``closest`` only the first is taken: pivots within one dense group
-    would take turns as its members' nearest, which hides the members from each other.
+
+def choose_pivots(vectors: DataFrame, sizes: dict[int, int], closest: float = 0.6) -> dict[int, np.ndarray]:
+    """For each length, some of its distinct vectors, chosen by a hash of their components.
+
+    ``sizes`` has the number of vectors of each length. Of vectors with a cosine over ``closest``
+    only the first is taken: pivots within one dense group would take turns as its members'
+    nearest, which hides the members from each other.
+    """
+    if not sizes:
+        return {}
+    # Hashes are even over their range, so a bound draws a little over twice the pivots of each length.
+    bounds = [(size, int(min(1.0, (2.2 * pivot_count(n) + 50) / n) * (2**64 - 1)) - 2**63) for size, n in sizes.items()]
+    bounds = [(size, min(bound, 2**63 - 1)) for size, bound in bounds]
+    limits = F.broadcast(vectors.sparkSession.createDataFrame(bounds, "size int, bound long"))
+    rows = vectors.select("vector", F.xxhash64("vector").alias("hash")).join(limits, F.size("vector") == F.col("size"))
+    drawn_by_size: dict[int, list] = {size: [] for size in sizes}
+    for row in rows.where("hash <= bound").select("size", "hash", "vector").collect():
+        drawn_by_size[row["size"]].append((row["hash"], row["vector"]))
+    pivots = {}
+    for size, rows in sorted(drawn_by_size.items()):
+        count = pivot_count(sizes[size])
+        drawn = unit_rows(pa.array([vector for _, vector in sorted(rows)[: 2 * count]]))
+        close = drawn @ drawn.T > closest
+        taken: list[int] = []
+        for i in range(len(drawn)):
+            if len(taken) < count and not close[i, taken].any():
+                taken.append(i)
+        pivots[size] = drawn[taken]
+    return pivots
+
+
+def inverted_lists(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int, shared: int) -> DataFrame:
+    """One row per vector and combination of ``shared`` of its ``nearest`` pivots: adds ``near, cell``.
+
+    Pivots are numbered through all lengths, so vectors of different lengths share no cell.
     """
-    rows = vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(2 * count).collect()
-    if not rows:
-        return np.zeros((0, 1))
-    drawn = unit_rows(pa.array([r[0] for r in rows]))
-    close = drawn @ drawn.T > closest
-    taken: list[int] = []
-    for i in range(len(drawn)):
-        if len(taken) < count and not close[i, taken].any():
-            taken.append(i)
-    return drawn[taken]
-
-
-def inverted_lists(vectors: DataFrame, pivots: np.ndarray, nearest: int, shared: int) -> DataFrame:
-    """One row per vector and combination of ``shared`` of its ``nearest`` pivots: adds ``near, cell``."""
+    starts = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())]).tolist(), strict=False))
     reference = vectors.sparkSession.sparkContext.broadcast(pivots)
-    nearest = min(nearest, len(pivots))
-    shared = min(shared, nearest)
 
     def compute():
         def step(batch: pa.RecordBatch) -> list:
-            likeness = unit_rows(batch.column("vector")) @ reference.value.T
-            near = np.sort(np.argpartition(-likeness, nearest - 1, axis=1)[:, :nearest], axis=1)
-            cells = [[list(c) for c in combinations(row, shared)] for row in near.tolist()]
-            return [near.tolist(), cells]
+            column = batch.column("vector")
+            sizes = column.value_lengths().to_numpy()
+            near: list[list[int]] = [[] for _ in sizes]
+            cells: list[list[list[int]]] = [[] for _ in sizes]
+            for size in np.unique(sizes).tolist():
+                at = np.flatnonzero(sizes == size)
+                likeness = unit_rows(column.take(pa.array(at))) @ reference.value[size].T
+                most = min(nearest, likeness.shape[1])
+                found = np.sort(np.argpartition(-likeness, most - 1, axis=1)[:, :most], axis=1) + starts[size]
+                for i, row in zip(at.tolist(), found.tolist(), strict=True):
+                    near[i], cells[i] = row, [list(c) for c in combinations(row, min(shared, most))]
+            return [near, cells]
 
         return step
 
@@ -140,25 +167,24 @@ def near_duplicates(
     Two vectors are linked when their cosine is at least ``least``, in double precision. ``n_links``
     counts the other rows linked with a row, ``component_id`` is the smallest key reachable by
     links, and ``kept`` marks the rows whose own key that is. Keys are whole numbers without
-    repeats. Equal vectors are compared once and counted as often as they occur. A null or empty
-    vector, one with null or non-finite components, one of zeros, and one whose length is not that
-    of the longest vectors link with nothing.
+    repeats. Equal vectors are compared once and counted as often as they occur. Vectors are compared
+    with those of their own length. A null or empty vector, one with null or non-finite components,
+    and one of zeros link with nothing.
 
     Pairs are found when at least ``shared`` of their ``nearest`` pivots agree. The number of pivots
-    grows with the square root of the number of vectors, from 64 to 4096, so that lists stay short.
+    of a length grows with the square root of its number of vectors, from 64 to 4096, so that lists stay short.
     """
     spark, folder = df.sparkSession, work_dir(df.sparkSession, "near-duplicates")
     rows = df.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     hashed = (F.xxhash64("vector").alias("h1"), F.xxhash64(F.lit(1), "vector").alias("h2"))
     sound = rows.where(usable(F.col("vector")))
-    longest = sound.agg(F.max(F.size("vector"))).collect()[0][0] or 0
-    sound = sound.where(F.size("vector") == longest)
-    sound.select("id", *hashed).groupBy("h1", "h2").agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{folder}/distinct")
+    sound.select("id", F.size("vector").alias("size"), *hashed).groupBy("h1", "h2").agg(
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min("size").alias("size")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     vectors = sound.join(distinct, F.col("id") == F.col("first")).select("id", "vector", "copies")
-    points = choose_pivots(vectors, min(4096, max(64, math.isqrt(distinct.count() * 3 // 2))))
-    if not len(points):
+    sizes = {r["size"]: r["count"] for r in distinct.groupBy("size").count().collect()}
+    points = choose_pivots(vectors, sizes)
+    if not points:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     compare_cells(inverted_lists(vectors, points, nearest, shared), least).write.parquet(f"{folder}/found")
@@ -168,7 +194,7 @@ def near_duplicates(
     links = found.groupBy(F.col("id").alias("linked")).agg(F.sum("links").alias("links"))
     groups = distinct.join(labels, F.col("first") == F.col("node")).join(links, F.col("first") == F.col("linked"), "left").select(
         "h1", "h2", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    keyed = rows.select("id", *(F.when(usable(F.col("vector")) & (F.size("vector") == longest), h).alias(n)
+    keyed = rows.select("id", *(F.when(usable(F.col("vector")), h).alias(n)
                                 for h, n in zip(hashed, ("h1", "h2"), strict=True)))
     component = F.coalesce("component", "id")
     return keyed.join(groups, ["h1", "h2"], "left").select(

@@ -25,3 +25,11 @@ def test_near_duplicate_vectors(spark):
     assert all((r.component_id == r.vec_id) == r.kept for r in rows.values())
     assert all(rows[len(x) + i].n_links == 0 and rows[len(x) + i].kept for i in range(len(odd)))
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_vectors_are_compared_within_each_length(spark):
+    rng = np.random.default_rng(6)
+    pairs = [(v * scale).tolist() for size in (8, 12) for v in rng.normal(size=(20, size)) for scale in (1, 3)]
+    df = spark.createDataFrame(list(enumerate([*pairs, [1.0] * 13])), "vec_id long, embedding array<double>")
+    rows = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(df, least=0.999).collect()}
+    assert rows == {i: (1, i - i % 2) for i in range(len(pairs))} | {len(pairs): (0, len(pairs))}
