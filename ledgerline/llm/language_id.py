@@ -36,11 +36,11 @@ class CodeLengths:
 
 
 def sample_labelled(df: DataFrame, text: str, lang: str, most: int) -> DataFrame:
-    """About ``most`` texts of each language, chosen by a hash of the text; all of a rarer one."""
+    """About ``most`` distinct texts of each language, chosen by a hash of the text; all of a rarer one."""
     labelled = df.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    sizes = labelled.groupBy(lang).agg(F.count(F.lit(1)).alias("__rows"))
-    share = F.pmod(F.xxhash64(text), F.lit(1 << 20)) * F.col("__rows") < F.lit(most << 20)
-    return labelled.select(lang, text).join(sizes, lang).where(share).select(lang, text)
+    sizes = labelled.groupBy(lang).agg(F.count_distinct(F.xxhash64(text)).alias("__texts"))
+    share = F.pmod(F.xxhash64(text), F.lit(1 << 20)) * F.col("__texts") < F.lit(most << 20)
+    return labelled.select(lang, text).join(sizes, lang).where(share).select(lang, text).distinct()
 
 
 def count_trigrams(df: DataFrame, text: str, lang: str) -> DataFrame:
@@ -76,7 +76,7 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def train(df: DataFrame, text: str = "text", lang: str = "lang", most: int = 5000) -> CodeLengths:
-    """Learn from about ``most`` labelled texts per language. Rows without text or language are skipped."""
+    """Learn from about ``most`` distinct labelled texts per language. Rows without text or language are skipped."""
     rows = count_trigrams(sample_labelled(df, text, lang, most), text, lang).toPandas()
     names = sorted(rows["lang"].unique())
     gram, n = rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
