@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    cover_trees,
     language_id,
     line_cleaning,
     overlap_join,
     packing,
+    piece_codec,
     pivot_index,
     prefix_bpe,
     secret_scan,
     site_lines,
+    target_sampling,
     token_counts,
     url_filter,
 )
@@ -112,3 +115,25 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages).select(
         "page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every usable vector, its error, and the errors of its label together."""
+    coded, books = cover_trees.encode_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(cover_trees.written(books)).alias("codebooks_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the rank of those drawn by it."""
+    return target_sampling.resample(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece counts and digests of every document's ids and of the text that they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = piece_codec.encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
