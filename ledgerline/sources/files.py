@@ -72,12 +72,27 @@ def paths_overlap(a: str, b: str) -> bool:
     return na.startswith(nb) or nb.startswith(na)
 
 
+def input_roots(df: DataFrame) -> list[str]:
+    """The paths that ``df`` was told to read, however many files lie below them.
+
+    Cached and checkpointed plans name none.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        relation = leaf.relation() if leaf.getClass().getSimpleName() == "LogicalRelation" else None
+        if relation is not None and relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths()
+            roots += [paths.apply(i).toString() for i in range(paths.size())]
+    return roots
+
+
 def guard_overlap(df: DataFrame, target: str, inputs: Sequence[str] = ()) -> None:
     """Raise :class:`OverlappingPathError` if ``target`` overlaps an input of ``df``.
 
-    ``df.inputFiles()`` is empty for cached plans, so callers also pass their own ``inputs``.
+    Cached plans no longer name their inputs, so callers also pass their own ``inputs``.
     """
-    for src in list(inputs) + list(df.inputFiles()):
+    for src in [*inputs, *input_roots(df)]:
         if paths_overlap(src, target):
             raise OverlappingPathError(f"target {target!r} overlaps input {src!r}")
 
