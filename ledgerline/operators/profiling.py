@@ -6,7 +6,7 @@ one row per column on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,3 +116,17 @@ def infer_csv_types(df: DataFrame) -> DataFrame:
         inferred = F.coalesce(widest, F.lit("StringType"))
         structs.append(F.struct(F.lit(f.name).alias("column_name"), inferred.alias("inferred_type")))
     return df.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
+def inferred_types(df: DataFrame) -> dict[str, str]:
+    """The result of :func:`infer_csv_types` by column name."""
+    return {r["column_name"]: r["inferred_type"] for r in infer_csv_types(df).collect()}
+
+
+def cast_texts(df: DataFrame, types: Mapping[str, str], timezone: str = "UTC") -> DataFrame:
+    """``df`` with text columns as the types that :func:`inferred_types` found; times are read in ``timezone``."""
+    numbers = {"IntegerType": "int", "LongType": "bigint", "DoubleType": "double"}
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    cast = {c: F.col(c).try_cast(numbers[types[c]]) for c in texts if types.get(c) in numbers}
+    times = {c: F.concat(c, F.lit(f" {timezone}")).try_cast("timestamp") for c in texts if types.get(c) == "TimestampType"}
+    return df.withColumns(cast | times)

@@ -19,7 +19,7 @@ Rule semantics:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -119,18 +119,21 @@ def _null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
-def validate(df: DataFrame, rules: Sequence[Rule], suite_name: str | None = None) -> DataFrame:
+def validate(
+    df: DataFrame, rules: Sequence[Rule], suite_name: str | None = None, types: Mapping[str, str] | None = None
+) -> DataFrame:
     """Apply every rule of a suite to ``df`` in one pass; one row per rule, in suite order.
 
+    Type rules see the type that ``types`` names for a column, for rows kept as text, else the column's own.
     Unknown expectation types raise :class:`~ledgerline.quality.rules.UnknownRuleError`.
     """
     rules = list(rules)
     suite = suite_name if suite_name is not None else (rules[0].suite_name if rules else "")
-    return validate_suites(df, [(suite, rules, {c: c for c in df.columns})])
+    return validate_suites(df, [(suite, rules, {c: c for c in df.columns})], types)
 
 
 def validate_suites(
-    base: DataFrame, suites: Sequence[tuple[str, Sequence[Rule], dict[str, str]]]
+    base: DataFrame, suites: Sequence[tuple[str, Sequence[Rule], dict[str, str]]], types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Apply several suites, each to its own view of ``base``, in a single pass over ``base``.
 
@@ -151,7 +154,7 @@ def validate_suites(
                 s = _result_struct(suite, r, F.lit(present), _null("bigint"), _null("bigint"),
                                    _null("bigint"), _null("string"))
             elif r.expectation_type == TYPE_LIST:
-                observed = type_name(fields[phys].dataType) if present else None
+                observed = (types or {}).get(phys, type_name(fields[phys].dataType)) if present else None
                 ok = present and observed in (r.type_list or ())
                 s = _result_struct(suite, r, F.lit(ok), _null("bigint"), _null("bigint"),
                                    _null("bigint"), F.lit(observed))

@@ -14,8 +14,11 @@ from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.profiling import cast_texts, inferred_types
+
 # Declared schema of landed transaction files (the raw layer), in delivery order.
 RAW_SCHEMA = T.StructType(
     [
@@ -133,11 +136,28 @@ def read_raw_csv(
 
     With a declared ``schema`` there is no inference pass. Leading and trailing spaces are kept and
     timestamps are read in ``timezone``. Large files are split over tasks, unless ``multi_line``
-    allows quoted values to span lines. A malformed line ends the run; with ``bad_lines`` and a
-    declared schema it is kept whole in a text column of that name, which is null in good rows. With
-    ``schema=None`` types are inferred the way the contract's type rule observes them. A missing
-    folder raises :class:`InputNotFoundError` before any work starts.
+    allows quoted values to span lines. A malformed line ends the run; with ``bad_lines`` it is kept
+    whole in a text column of that name, which is null in good rows. With ``schema=None`` the header
+    names the columns, and one pass over the good rows infers their types the way the contract's type
+    rule observes them. A missing folder raises :class:`InputNotFoundError` before any work starts.
     """
+    rows = _read_csv(spark, path, schema or csv_text_schema(spark, path), timezone, multi_line, bad_lines)
+    if schema is not None:
+        return rows
+    good = rows.where(F.col(bad_lines).isNull()).drop(bad_lines) if bad_lines else rows
+    return cast_texts(rows, inferred_types(good), timezone)
+
+
+def csv_text_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns that the header of CSV files names, all of them text."""
+    require_path(spark, path)
+    names = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
+def _read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, timezone: str, multi_line: bool, bad_lines: str | None
+) -> DataFrame:
     require_path(spark, path)
     reader = (
         spark.read.option("header", True)
@@ -149,14 +169,10 @@ def read_raw_csv(
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("mode", "PERMISSIVE" if bad_lines else "FAILFAST")
     )
-    if schema is not None:
-        if bad_lines:
-            schema = T.StructType([*schema.fields, T.StructField(bad_lines, T.StringType())])
-            reader = reader.option("columnNameOfCorruptRecord", bad_lines)
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if bad_lines:
+        schema = T.StructType([*schema.fields, T.StructField(bad_lines, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", bad_lines)
+    return reader.schema(schema).csv(path)
 
 
 def write_parquet(

@@ -9,8 +9,13 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.__main__ import main
+from ledgerline.operators.aggregates import grouped_mean
 from ledgerline.plans import layers
+from ledgerline.plans.silver import clean_to_silver
 from ledgerline.quality.rules import ContractNotFoundError, suite_from_json
+from ledgerline.sources import lines
+from ledgerline.sources.files import read_raw_csv
+from tests.conftest import spark_rows
 
 # Made-up transactions for the test: ties, missing and junk values, midnight, null keys.
 EDGE_CSV = """txn_id,timestamp,receiving_address,amount,transaction_type,location_region,ip_prefix,risk_score
@@ -29,7 +34,6 @@ EDGE_CSV = """txn_id,timestamp,receiving_address,amount,transaction_type,locatio
 
 REGIONS = ["Europe", "South America", "Asia", "Africa", "North America"]
 CONTRACT = {
-    "data_asset_type": "Dataset",
     "expectation_suite_name": "raw_transactions_v1",
     "expectations": [
         {"expectation_type": "expect_column_to_exist", "kwargs": {"column": "location_region"}},
@@ -176,3 +180,34 @@ def _write_contract(tmp_path):
     if not path.exists():
         path.write_text(json.dumps(CONTRACT))
     return str(path)
+
+
+def test_malformed_lines_are_kept_and_change_nothing(spark, landed, tmp_path):
+    raw, contract, out = landed
+    suite, rules = suite_from_json(contract)
+    whole = layers.run_batch(spark, raw, rules, out, suite_name=suite, raw_format="csv")
+    # Made up for the test: a line cut short and one with a field too many.
+    bad = ["12,1700000500,addr_a", "13,1700000600,addr_a,1.00,sale,Asia,10.0,5,more"]
+    folder = _land(tmp_path, "bad", EDGE_CSV + "\n".join(bad) + "\n")
+    torn = layers.run_batch(spark, folder, rules, str(tmp_path / "torn"), suite_name=suite, raw_format="csv")
+    assert (whole.malformed, torn.malformed) == (0, 2)
+    assert {r[0] for r in spark.read.parquet(torn.path("malformed_lines")).collect()} == set(bad)
+    for layer in layers.LAYERS:
+        assert spark_rows(spark.read.parquet(torn.path(layer))) == spark_rows(spark.read.parquet(whole.path(layer)))
+    typed = read_raw_csv(spark, folder, schema=None, bad_lines="bad")
+    assert dict(typed.dtypes)["txn_id"] == "int" and dict(typed.dtypes)["risk_score"] == "string"
+    assert {r.bad for r in typed.collect()} == {None, *bad}
+
+
+def test_times_are_inferred_in_the_given_zone(spark, tmp_path):
+    folder = _land(tmp_path, "times", "at,amount\n2024-01-01 00:00:00,1.5\n2024-01-02T03:04:05.678,2\n")
+    got = read_raw_csv(spark, folder, schema=None, timezone="America/New_York")
+    assert got.dtypes == [("at", "timestamp"), ("amount", "double")]
+    assert got.selectExpr("unix_micros(at) AS us").collect()[0].us == 1704085200_000_000
+
+
+def test_delivered_files(spark, tiny_dir):
+    got = spark_rows(layers.delivered_files_batch_run(spark, tiny_dir))
+    rows = lines.tolerant_csv_ingest(spark, tiny_dir).where("malformed_line IS NULL")
+    want = grouped_mean(clean_to_silver(rows), ["location_region"], "risk_score", "avg_risk_score")
+    assert got == spark_rows(want.select("location_region", "avg_risk_score", "rows")) != []
