@@ -33,8 +33,12 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies.
 
-    Ids may be null or repeated, so rows are told apart by a number, stored so that it stays the same.
+    If ids are null or repeated, rows are told apart by a number instead, stored so that it stays the same.
     """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        copies = overlap_join.link_copies(docs).where("doc_id != component_id")
+        return docs.join(copies, "doc_id", "left_anti")
     folder = work_dir(spark, "one-copy")
     docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
