@@ -19,6 +19,7 @@ from ledgerline.operators.profiling import (
 from ledgerline.operators.profiling import infer_csv_types
 from ledgerline.operators.profiling import missing_value_profile as _missing
 from ledgerline.operators.sketches import frequent_items
+from ledgerline.operators.spelling import comparison_key, nearest_names
 from ledgerline.plans import sqltext as q
 from ledgerline.plans.silver import clean_to_silver, silver_changes
 from ledgerline.quality import contract as qc
@@ -129,7 +130,7 @@ def repair(rows: DataFrame, rules) -> DataFrame:
         return F.regexp_replace(text, r"\A\s+|\s+\z", "")
 
     region, risk = F.col("location_region"), bare(F.col("risk_score"))
-    key = F.lower(bare(F.translate(region, "\u00a0", " ")))
+    key = comparison_key(region)
     allowed = [v for r in rules if r.expectation_type == IN_SET and r.column_name == "location_region" for v in r.value_set]
     known = F.coalesce(*[F.when(key == v.lower(), F.lit(v)) for v in allowed], region)
     return rows.withColumns({
@@ -159,6 +160,16 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("txn_id", "source_file", "location_region", "risk_score", "failed_rules", "remaining_rules", "released")
 
 
+def region_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered region text with its rows and the allowed name that it most likely means."""
+    allowed = {v for r in _suite(spark, data_dir) if r.expectation_type == IN_SET and r.column_name == "location_region" for v in r.value_set}
+    names = spark.createDataFrame([(v,) for v in sorted(allowed)], "name string")
+    counts = _raw(spark, data_dir).where("location_region IS NOT NULL").groupBy("location_region").agg(F.count(F.lit(1)).alias("rows"))
+    found = nearest_names(counts.select(F.col("location_region").alias("text")), names)
+    return counts.join(found, F.col("location_region") == F.col("text"), "left").select(
+        "location_region", "rows", F.col("name").alias("repaired_region"), "distance")
+
+
 def quality_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-rule counts of the raw contract per landed file."""
     out = qc.validate_by(_raw(spark, data_dir), _suite(spark, data_dir), ["source_file"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cycles import timed_cycles
 from ledgerline.sources.files import read_table
 
 HOUR_SECONDS = 3600
@@ -70,11 +71,33 @@ def sender_bursts(feed: DataFrame, factor: int = 10, least: int = 5) -> DataFram
         "transfers", "scam_transfers", rate.alias("usual_rate"), (F.col("transfers") / rate).alias("ratio"))
 
 
+def money_cycles(feed: DataFrame, within: int = WEEK_MICROS) -> DataFrame:
+    """Funds that return to their sender through two or three other addresses ``within`` microseconds.
+
+    Transfers without a time or an address, or from an address to itself, have no part.
+    """
+    usable = single_transfers(feed.where("sent_at IS NOT NULL AND sending_address != receiving_address"))
+    edges = usable.select(
+        F.col("transfer_id").alias("id"), F.unix_micros("sent_at").alias("us"),
+        F.col("sending_address").alias("src"), F.col("receiving_address").alias("dst"))
+    cycles = timed_cycles(edges, within).withColumns({"first": F.get("ids", F.lit(0)), "last": F.element_at("ids", -1)})
+    for end, at, cents in (("first", "started_at", "first_cents"), ("last", "returned_at", "returned_cents")):
+        named = usable.select(F.col("transfer_id").alias(end), F.col("sent_at").alias(at), F.col("amount_cents").alias(cents))
+        cycles = cycles.join(named, end)
+    return cycles.select(
+        F.col("ids").alias("transfer_ids"), F.col("nodes").alias("addresses"), "started_at", "returned_at", "first_cents", "returned_cents")
+
+
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds that the receiver sends back within a week, a sign of wash trading or laundering."""
     return round_trips(read_table(spark, data_dir, "transfer_feed"))
 
 
+def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds of ``transfer_feed`` that return to their sender through two or three others within a week."""
+    return money_cycles(read_table(spark, data_dir, "transfer_feed"))
+
+
 def sender_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a sender makes far more transfers than usual, a sign of scams."""
     return sender_bursts(read_table(spark, data_dir, "transfer_feed"))
@@ -102,3 +125,19 @@ SELECT sending_address, hour_start, transfers, scam_transfers, rate AS usual_rat
 FROM hourly JOIN usual USING (sending_address)
 WHERE transfers >= 5 AND transfers > 10 * rate
 """
+
+TRANSFER_CYCLES_SQL = """
+WITH t AS (SELECT DISTINCT transfer_id AS id, sent_at AS at, sending_address AS a, receiving_address AS b, amount_cents AS c
+           FROM transfer_feed WHERE sent_at IS NOT NULL AND sending_address <> receiving_address),
+three AS (
+  SELECT x.id AS i, y.id AS j, z.id AS k, x.a AS p, y.a AS q, z.a AS r, z.b AS s, x.at AS began, z.at AS ended, x.c AS first, z.c AS last
+  FROM t x JOIN t y ON y.a = x.b AND y.at > x.at AND y.at <= x.at + INTERVAL 168 HOUR
+  JOIN t z ON z.a = y.b AND z.at > y.at AND z.at <= x.at + INTERVAL 168 HOUR
+  WHERE y.b <> x.a)
+SELECT [i, j, k] AS transfer_ids, [p, q, r] AS addresses, began AS started_at, ended AS returned_at,
+       first AS first_cents, last AS returned_cents FROM three WHERE s = p
+UNION ALL
+SELECT [i, j, k, t.id], [p, q, r, t.a], began, t.at, first, t.c
+FROM three JOIN t ON t.a = s AND t.b = p AND t.at > ended AND t.at <= began + INTERVAL 168 HOUR
+WHERE s NOT IN (p, q)
+"""
