@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cores import core_numbers
 from ledgerline.operators.graph import (
     component_sizes,
     connected_components,
@@ -42,3 +43,10 @@ def address_influence_rank(spark: SparkSession, data_dir: str, damping: float =
     raw = read_table(spark, data_dir, "txn_raw").select(SENDER, RECEIVER)
     ranks = pagerank(nodes_of(raw, SENDER, RECEIVER), transfer_edges(raw), damping=damping)
     return ranks.select(F.col("node").alias("address"), "rank")
+
+
+def address_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep every address of ``transfer_feed`` sits in the core of the transfer network."""
+    feed = read_table(spark, data_dir, "transfer_feed").select(SENDER, RECEIVER)
+    cores = core_numbers(nodes_of(feed, SENDER, RECEIVER), undirected_edges(feed, SENDER, RECEIVER))
+    return cores.withColumnRenamed("node", "address")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cycles import timed_cycles
 from ledgerline.sources.files import read_table
 
 HOUR_SECONDS = 3600
+HOUR_MICROS = HOUR_SECONDS * 1_000_000
 WEEK_MICROS = 7 * 24 * HOUR_SECONDS * 1_000_000
 
 
@@ -88,6 +89,50 @@ def money_cycles(feed: DataFrame, within: int = WEEK_MICROS) -> DataFrame:
         F.col("ids").alias("transfer_ids"), F.col("nodes").alias("addresses"), "started_at", "returned_at", "first_cents", "returned_cents")
 
 
+def sender_sessions(feed: DataFrame, pause: int = HOUR_MICROS) -> DataFrame:
+    """Runs of transfers of a sender with no pause of over ``pause`` microseconds: ``sender, start, end``.
+
+    Each day of a sender is cut into runs first, and only those are joined over midnight, so a sender
+    with a large share of the transfers is spread over tasks.
+    """
+    us = F.unix_micros("sent_at")
+    sent = single_transfers(feed.where("sent_at IS NOT NULL AND sending_address IS NOT NULL")).select(
+        F.col("sending_address").alias("sender"), us.alias("start"), us.alias("end"), F.floor(us / (24 * HOUR_MICROS)).alias("day"))
+
+    def joined(runs: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("start", "end")
+        # Null for the first run, which begins a session as well.
+        goes_on = F.col("start") - F.lag("end").over(order) <= pause
+        marked = runs.withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+        numbered = marked.withColumn("session", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(*keys, "session").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("session")
+
+    return joined(joined(sent, ["sender", "day"]), ["sender"])
+
+
+def overlapping_sessions(sessions: DataFrame, bucket: int = HOUR_MICROS) -> DataFrame:
+    """Pairs of sessions of different senders with more than an instant in common.
+
+    A session meets those that are active in the ``bucket`` of time in which it starts, so every pair
+    comes up once, where the later of the two begins.
+    """
+    lasting = sessions.where("end > start")
+    slot = F.floor(F.col("start") / bucket)
+    later = lasting.select(*[F.col(c).alias(f"x_{c}") for c in ("sender", "start", "end")], slot.alias("slot"))
+    active = lasting.select("*", F.explode(F.sequence(slot, F.floor(F.col("end") / bucket))).alias("slot"))
+    first = (F.col("start") < F.col("x_start")) | ((F.col("start") == F.col("x_start")) & (F.col("sender") < F.col("x_sender")))
+    met = later.join(active, "slot").where(first & (F.col("sender") != F.col("x_sender")) & (F.col("end") > F.col("x_start")))
+    in_order = F.col("sender") < F.col("x_sender")
+
+    def side(name: str, swap: bool) -> Column:
+        return F.when(in_order != F.lit(swap), F.col(name)).otherwise(F.col(f"x_{name}"))
+
+    return met.select(
+        side("sender", False).alias("sender_a"), F.timestamp_micros(side("start", False)).alias("a_started_at"),
+        side("sender", True).alias("sender_b"), F.timestamp_micros(side("start", True)).alias("b_started_at"),
+        F.timestamp_micros("x_start").alias("overlap_start"), F.timestamp_micros(F.least("end", "x_end")).alias("overlap_end"))
+
+
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds that the receiver sends back within a week, a sign of wash trading or laundering."""
     return round_trips(read_table(spark, data_dir, "transfer_feed"))
@@ -98,6 +143,11 @@ def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_cycles(read_table(spark, data_dir, "transfer_feed"))
 
 
+def sender_session_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders of ``transfer_feed`` that are active at the same times."""
+    return overlapping_sessions(sender_sessions(read_table(spark, data_dir, "transfer_feed")))
+
+
 def sender_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a sender makes far more transfers than usual, a sign of scams."""
     return sender_bursts(read_table(spark, data_dir, "transfer_feed"))
@@ -141,3 +191,14 @@ SELECT [i, j, k, t.id], [p, q, r, t.a], began, t.at, first, t.c
 FROM three JOIN t ON t.a = s AND t.b = p AND t.at > ended AND t.at <= began + INTERVAL 168 HOUR
 WHERE s NOT IN (p, q)
 """
+
+SENDER_SESSION_OVERLAP_SQL = """
+WITH t AS (SELECT DISTINCT transfer_id, sent_at AS sent, sending_address AS s FROM transfer_feed
+           WHERE sent_at IS NOT NULL AND sending_address IS NOT NULL),
+marked AS (SELECT s, sent, coalesce(sent - lag(sent) OVER w > INTERVAL 1 HOUR, true)::INT AS begins FROM t WINDOW w AS (PARTITION BY s ORDER BY sent)),
+numbered AS (SELECT s, sent, sum(begins) OVER (PARTITION BY s ORDER BY sent) AS n FROM marked),
+sessions AS (SELECT s, min(sent) AS began, max(sent) AS ended FROM numbered GROUP BY s, n HAVING max(sent) > min(sent))
+SELECT a.s AS sender_a, a.began AS a_started_at, b.s AS sender_b, b.began AS b_started_at,
+       greatest(a.began, b.began) AS overlap_start, least(a.ended, b.ended) AS overlap_end
+FROM sessions a JOIN sessions b ON a.s < b.s AND a.began < b.ended AND b.began < a.ended
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
+from ledgerline.operators.cores import core_numbers
 from ledgerline.operators.graph import (
     component_sizes,
     connected_components,
@@ -96,3 +99,39 @@ def test_pagerank_matches_dense_on_table(spark, tiny_dir):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def peeled(edges):
+    """Core numbers by taking the node with the fewest neighbours away, again and again."""
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    cores, k = {}, 0
+    while near:
+        node = min(near, key=lambda n: len(near[n]))
+        k = max(k, len(near[node]))
+        cores[node] = k
+        for other in near.pop(node):
+            near[other].discard(node)
+    return cores
+
+
+def test_cores_equal_peeling(spark, sf_dir):
+    feed = spark.read.parquet(f"{sf_dir}/transfer_feed.parquet")
+    pairs = {tuple(sorted(tuple(r))) for r in feed.select("sending_address", "receiving_address").collect() if None not in tuple(r) and r[0] != r[1]}
+    want = peeled(pairs)
+    got = {r.address: r for r in graphs.address_cores(spark, sf_dir).collect()}
+    assert {a: r.core for a, r in got.items() if r.neighbours} == want
+    assert all(r.core == 0 for r in got.values() if not r.neighbours)
+
+
+def test_cores_of_dense_groups_and_chains(spark):
+    rng = random.Random(9)
+    edges = {tuple(sorted(rng.sample(range(40), 2))) for _ in range(300)} | {(i, i + 1) for i in range(50, 90)} | {(0, i) for i in range(100, 160)}
+    df = spark.createDataFrame([(f"n{b}", f"n{a}") for a, b in edges], "hi string, lo string")
+    nodes = df.selectExpr("hi AS node").union(df.selectExpr("lo AS node")).distinct().union(spark.createDataFrame([("alone",)], "node string"))
+    got = {r.node: r.core for r in core_numbers(nodes, df).collect()}
+    assert got == {f"n{n}": k for n, k in peeled(edges).items()} | {"alone": 0}
+    with pytest.raises(RuntimeError, match="settle"):
+        core_numbers(nodes, df, steps_per_job=1, max_jobs=2)

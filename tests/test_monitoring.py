@@ -15,12 +15,14 @@ from ledgerline.plans.silver import silver_clean
 from tests.conftest import duck_rows, spark_rows
 
 
-def test_cycles_equal_reference_sql(spark, sf_dir):
+@pytest.mark.parametrize("job,sql", [
+    (transfers.transfer_cycles, transfers.TRANSFER_CYCLES_SQL), (transfers.sender_session_overlap, transfers.SENDER_SESSION_OVERLAP_SQL)])
+def test_jobs_equal_reference_sql(spark, sf_dir, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW transfer_feed AS SELECT * FROM read_parquet('{sf_dir}/transfer_feed.parquet')")
-    want = duck_rows(con, transfers.TRANSFER_CYCLES_SQL)
-    assert want and spark_rows(transfers.transfer_cycles(spark, sf_dir)) == want
+    want = duck_rows(con, sql)
+    assert want and spark_rows(job(spark, sf_dir)) == want
 
 
 def test_cycles_through_a_hub_and_among_few(spark):
@@ -41,6 +43,19 @@ def test_cycles_through_a_hub_and_among_few(spark):
     assert transfers.money_cycles(feed.limit(0)).count() == 0
 
 
+def test_sessions_meet_once_across_midnight(spark):
+    """Made-up times in minutes: pauses of exactly an hour, equal starts, touching ends and single transfers."""
+    times = {"a": [0, 60, 120, 1430, 1450, 3000, 3059], "b": [0, 30, 120, 200], "c": [200, 230], "d": [1440, 1440, 1441], "e": [3010], "f": [1380, 1500]}
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(minutes=m), s) for i, (s, m) in enumerate((s, m) for s, ms in times.items() for m in ms)]
+    feed = spark.createDataFrame([*rows, *rows[:3], (99, None, "a")], "transfer_id long, sent_at timestamp, sending_address string")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("transfer_feed", feed.toArrow())
+    got = spark_rows(transfers.overlapping_sessions(transfers.sender_sessions(feed)))
+    assert got == duck_rows(con, transfers.SENDER_SESSION_OVERLAP_SQL) and len(got) == 2
+
+
 def distance(a, b):
     """Fewest single characters to insert, delete or replace."""
     row = list(range(len(b) + 1))
