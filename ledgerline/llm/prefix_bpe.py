@@ -59,7 +59,7 @@ def latin_splitter(spec: dict) -> Callable[[str], list[str]] | None:
 class PrefixEncoder:
     """Encodes words by the vocabulary and merges of a ``tokenizers`` JSON file."""
 
-    def __init__(self, path: str, most_kept: int = 200_000):
+    def __init__(self, path: str, most_kept: int = 400_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -187,6 +187,10 @@ class PrefixEncoder:
         return self.splitter.decode(ids, skip_special_tokens=False)
 
 
+#: Marks that often follow a word.
+CLOSING = (".", ",")
+
+
 class TextMemory(dict):
     """Stretches of text without spaces, to the number of their ids, the ids and the tokens as text.
 
@@ -196,9 +200,14 @@ class TextMemory(dict):
     def __init__(self, encoder: PrefixEncoder):
         super().__init__()
         self.encoder = encoder
+        # Marks that the file splits off from the word before them.
+        self.closing = [m for m in CLOSING if encoder.split_latin and encoder.split_latin(f"a{m}") == ["a", m]]
         self.older: dict[str, tuple[int, str, str]] = {}
 
     def __missing__(self, part: str) -> tuple[int, str, str]:
+        if part[-1:] in self.closing and part[-2:-1].isalpha():
+            word, mark = self[part[:-1]], self[part[-1]]
+            return word[0] + mark[0], f"{word[1]} {mark[1]}", f"{word[2]} {mark[2]}"
         found = self.older.get(part) or self._encode(part)
         if len(self) >= self.encoder.most_kept // 2:
             self.older = dict(self)
