@@ -85,7 +85,8 @@ def place_pieces(df: DataFrame, size: int, most_open: int, base: int = 0) -> Dat
     """Add ``sequence_id``, ``offset`` and ``open`` to pieces with a ``length``, within partitions.
 
     ``open`` marks the pieces whose sequence was still open when the partition ended. Full pieces
-    are sequences of their own. The places follow the order of the rows.
+    are sequences of their own. The places follow the order of the rows. Pieces are passed on as soon
+    as their window is closed, so a task holds no more than its open windows.
     """
     ensure_workers_import(df.sparkSession)
     out = T.StructType([*df.schema, *T._parse_datatype_string("sequence_id long, offset long, open boolean")])
@@ -94,15 +95,20 @@ def place_pieces(df: DataFrame, size: int, most_open: int, base: int = 0) -> Dat
         from pyspark import TaskContext
 
         windows = OpenWindows(size, most_open, base + (TaskContext.get().partitionId() << RUN_BITS))
-        waiting: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
+        held: list[pa.RecordBatch] = []  # the pieces of open windows, which are few
         for batch in batches:
             places = [windows.place(n) for n in batch.column("length").to_pylist()]
-            waiting.append((batch, *np.array(places, dtype=np.int64).reshape(-1, 2).T))
-        unfilled = np.array(windows.open_ids(), dtype=np.int64)
-        for batch, window, offset in waiting:
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(window), pa.array(offset), pa.array(np.isin(window, unfilled))],
-                names=out.names)
+            window, offset = np.array(places, dtype=np.int64).reshape(-1, 2).T
+            held.append(pa.RecordBatch.from_arrays([*batch.columns, pa.array(window), pa.array(offset)], names=out.names[:-1]))
+            rows = pa.Table.from_batches(held).combine_chunks()
+            still = np.isin(rows.column("sequence_id").to_numpy(), np.array(windows.open_ids(), dtype=np.int64))
+            yield from marked(rows.filter(pa.array(~still)), False)
+            held = rows.filter(pa.array(still)).combine_chunks().to_batches()
+        if held:
+            yield from marked(pa.Table.from_batches(held), True)
+
+    def marked(rows: pa.Table, is_open: bool) -> list[pa.RecordBatch]:
+        return rows.append_column("open", pa.array([is_open] * len(rows), pa.bool_())).to_batches()
 
     return df.mapInArrow(run, out)
 
@@ -112,10 +118,10 @@ def pack_pieces(pieces: DataFrame, size: int = 1024, most_open: int = 64, merged
 
     ``pieces`` has ``length`` from 1 to ``size``; its other columns pass through. Each partition
     keeps ``most_open`` windows. Those left open are merged, the windows of about ``merged``
-    partitions at a time. A task holds its partition's rows until its last window is known. The first placement is stored in the shared checkpoint folder, so a lost
-    executor cannot move pieces between sequences.
+    partitions at a time. The first placement is stored in the shared checkpoint folder, so a lost
+    executor cannot move pieces between sequences. Input columns named like an added one are replaced.
     """
-    spark = pieces.sparkSession
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset", "open")
     stored = work_dir(spark, "packing")
     place_pieces(pieces, size, most_open).write.parquet(stored)
     placed = spark.read.parquet(stored)
