@@ -8,7 +8,6 @@ language, and a text belongs to the language that codes it in the fewest bits.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from ledgerline.llm.words import row_slices
 from ledgerline.session import ensure_workers_import
 
 UNDETERMINED = "und"
-_letter = re.compile(r"[^\W\d_]")
 _ascii_letter = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
@@ -40,7 +38,8 @@ def sample_labelled(df: DataFrame, text: str, lang: str, most: int) -> DataFrame
     labelled = df.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sizes = labelled.groupBy(lang).agg(F.count_distinct(F.xxhash64(text)).alias("__texts"))
     share = F.pmod(F.xxhash64(text), F.lit(1 << 20)) * F.col("__texts") < F.lit(most << 20)
-    return labelled.select(lang, text).join(sizes, lang).where(share).select(lang, text).distinct()
+    # One row per language, so the texts themselves stay where they are.
+    return labelled.select(lang, text).join(F.broadcast(sizes), lang).where(share).select(lang, text).distinct()
 
 
 def count_trigrams(df: DataFrame, text: str, lang: str) -> DataFrame:
@@ -126,7 +125,7 @@ def identify(df: DataFrame, model: CodeLengths, text: str = "text") -> DataFrame
                 plain = letters[at[1:]] > letters[at[:-1]]
                 bits = code_texts(frozen, raw, at) if frozen.languages else None
                 for i, sure in enumerate(plain):
-                    lettered = sure or _letter.search(raw[at[i]: at[i + 1]].tobytes().decode())
+                    lettered = sure or any(map(str.isalpha, raw[at[i]: at[i + 1]].tobytes().decode()))
                     if bits is None or not lettered:
                         names.append(UNDETERMINED)
                         scores.append(0.0)

@@ -40,6 +40,7 @@ COLUMNS = (
 
 _symbol = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _notice = re.compile("|".join(map(re.escape, BOILERPLATE)), re.IGNORECASE)
+_word = re.compile(f"[^{BLANKS}]+")
 _mark = re.compile(r"[#*$%&<>{}\\^~=]")
 
 
@@ -89,7 +90,7 @@ def _judge(text: str | None) -> tuple[int, int, str | None]:
         if line.strip(BLANKS):
             repeats += line in seen
             seen.add(line)
-            words = line.split()
+            words = _word.findall(line)
             if line_fails(line, words):
                 removed += len(words)
                 continue

@@ -8,16 +8,22 @@ pages that hold a line, so variants of a page do not make its own lines common.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.overlap_join import link_copies
 from ledgerline.session import work_dir
 
+BLANKS = " \t\r\x0b\x0c"
 #: Parts into which the pages of each site are dealt while their lines are looked up.
 PARTS = 16
 
 
+def _line_hash(line: Column) -> Column:
+    """What tells lines apart: their text without white space at the ends."""
+    return F.xxhash64(F.trim(line, F.lit(BLANKS)))
+
+
 def _with_common(df: DataFrame, common: DataFrame, site: str, text: str) -> DataFrame:
     """``df`` with ``__common``, the hashes of the common lines of each row's site, or null."""
     sites = common.groupBy("__site").agg(F.collect_list("__line").alias("__common"))
@@ -35,7 +41,7 @@ def common_lines(df: DataFrame, site: str, text: str, most_share: float, least_p
     for only among the pages that hold a line found common by pages.
     """
     spark, folder = df.sparkSession, work_dir(df.sparkSession, "site-lines")
-    hashes = F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line))))
+    hashes = F.array_distinct(F.transform(F.split(text, "\n"), _line_hash))
     pages = df.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(
         F.col(site).alias("__site"), F.xxhash64(text).alias("__page"), hashes.alias("__lines"))
     totals = pages.groupBy("__site").agg(F.count_distinct("__page").alias("__pages"))
@@ -76,7 +82,7 @@ def drop_site_lines(
     df = df.drop("dropped_lines")
     joined = _with_common(df, common_lines(df, site, text, most_share, least_pages), site, text)
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("__common", F.xxhash64(F.trim(line))))
+    kept = F.filter(lines, lambda line: ~F.array_contains("__common", _line_hash(line)))
     use = F.col("__common").isNotNull() & F.col(text).isNotNull()
     return joined.withColumn("__kept", F.when(use, kept)).withColumn(
         "dropped_lines", F.when(use, F.size(lines) - F.size("__kept")).otherwise(0).cast("long")

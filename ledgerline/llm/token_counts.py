@@ -55,7 +55,8 @@ def signed_changes(before: DataFrame | None, after: DataFrame | None) -> DataFra
 def commit_batch(changes: DataFrame, store: str, batch: str) -> bool:
     """Store the summary of one batch of changes under its name; false if that was done before.
 
-    The summary has one row per group, so it is one file, which appears whole or not at all.
+    The summary has one row per group, so it is one file, which appears whole or not at all. A batch
+    that was stored without its closing mark is stored anew in the same place, so it counts once.
     """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
         raise ValueError(f"batch name {batch!r} may hold letters, digits, '_' and '-' only")
@@ -63,7 +64,7 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> bool:
     target = f"{store.rstrip('/')}/batch={batch}"
     if path_exists(changes.sparkSession, f"{target}/_SUCCESS"):
         return False
-    summary.where((F.col("documents") != 0) | (F.col("tokens") != 0)).repartition(1).write.mode("append").parquet(target)
+    summary.where((F.col("documents") != 0) | (F.col("tokens") != 0)).repartition(1).write.mode("overwrite").parquet(target)
     return True
 
 
