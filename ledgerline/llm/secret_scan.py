@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 #: Kind, pattern, the group whose length counts, and the least length. In the order of reporting.
 PATTERNS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    ("access", r"AKIA[A-Z0-9]+", 0, 18),
-    ("hex", r"[0-9a-f]+", 0, 16),
+    ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
+    ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 #: A cheaper pattern that every match long enough for its kind also fits, to pass over other texts.
 SIGNS = {
@@ -26,31 +27,56 @@ SIGNS = {
     "access": r"AKIA[A-Z0-9]{14}",
     "hex": r"[0-9a-f]{16}",
 }
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Stands for characters that patterns cover, while the rest is searched. A code point that texts do not use.
+COVERED = "\ufdd0"
+CHARACTERS = "[A-Za-z0-9+/_=-]"
+#: Long strings, and shorter ones that a pattern covers in part.
+CANDIDATE = f"{CHARACTERS}{{20,}}|(?<={COVERED}){CHARACTERS}{{4,}}|{CHARACTERS}{{4,}}+(?={COVERED})"
 RANDOM = "random"
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
+BLOCK = 256
 
 
-def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int, sign: str) -> Column:
-    """The code point spans of a pattern's matches, leftmost first, without those too short."""
+def running_sums(numbers: Column) -> Column:
+    """The sum of an array's whole numbers up to each place.
+
+    Spark copies an array to add to it, so sums are built per block, which keeps long arrays cheap.
+    """
+    def grow(values: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("sums"))
+        return F.aggregate(values, start, lambda s, x: F.struct(
+            (s["at"] + x).alias("at"), F.concat(s["sums"], F.array(s["at"] + x)).alias("sums")), lambda s: s["sums"])
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0), lambda s, x: s + x)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda at: F.slice(numbers, at, BLOCK))
+    before = grow(F.concat(F.array(F.lit(0)), F.transform(blocks, total)))
+    return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(before) - 1), lambda block, sum_: F.transform(grow(block), lambda x: x + sum_)))
+
+
+def _search(text: Column, pattern: str, group: int = 0) -> tuple[Column, Column, Column]:
+    """The texts between a pattern's matches, the matches, and the length of a group in each."""
     find = F.lit(pattern)
     whole = F.regexp_extract_all(text, find, F.lit(0))
-    sizes = F.transform(F.regexp_extract_all(text, find, F.lit(group)), F.length) if group else F.transform(whole, F.length)
-    steps = F.zip_with(
-        F.slice(F.split(text, pattern), 1, F.size(whole)), F.arrays_zip(whole.alias("m"), sizes.alias("n")),
-        lambda gap, match: F.struct(
-            F.length(gap).alias("gap"), F.length(match["m"]).alias("length"), match["n"].alias("counted")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+    return F.split(text, pattern), whole, F.transform(F.regexp_extract_all(text, find, F.lit(group)) if group else whole, F.length)
+
+
+def _spans(found: tuple[Column, Column, Column], kind: str, rank: int, wanted: Callable[[Column, Column], Column]) -> Column:
+    """The code point spans of the matches for which ``wanted``, of match and group length, holds."""
+    gaps, whole, sizes = found
+    ends = running_sums(F.zip_with(F.slice(gaps, 1, F.size(whole)), whole, lambda gap, match: F.length(gap) + F.length(match)))
+    rows = F.filter(F.arrays_zip(ends.alias("end"), whole.alias("match"), sizes.alias("size")), lambda r: wanted(r["match"], r["size"]))
+    return F.transform(rows, lambda r: F.struct(
+        (r["end"] - F.length(r["match"])).alias("start"), F.lit(rank).alias("rank"), r["end"].alias("end"), F.lit(kind).alias("kind"))).cast(SPAN)
 
-    def walk(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"),
-                        (start + step["length"]).alias("end"), F.lit(kind).alias("kind"))
-        found = F.when(step["counted"] >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct((start + step["length"]).alias("at"), found.cast(SPAN).alias("found"))
 
-    return F.when(F.regexp_like(text, F.lit(sign)), F.aggregate(steps, empty, walk, lambda s: s["found"])).otherwise(
-        F.array().cast(SPAN))
+def _covered(found: tuple[Column, Column, Column], wanted: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``COVERED`` for every character of those matches."""
+    gaps, whole, sizes = found
+    shown = F.zip_with(whole, sizes, lambda match, n: F.when(wanted(match, n), F.repeat(F.lit(COVERED), F.length(match))).otherwise(match))
+    return F.array_join(F.zip_with(gaps, shown, lambda gap, match: F.concat(gap, F.coalesce(match, F.lit("")))), "")
 
 
 def _characters(text: Column) -> Column:
@@ -74,7 +100,7 @@ def labelled_strings(df: DataFrame, key: str = "doc_id", text: str = "text", mos
     random = F.array(F.base64(F.unhex(digest)), digest, F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)))
     words = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9_-])[A-Za-z_-]{8,}(?![A-Za-z0-9_-])"), F.lit(0))
     return chosen.select(F.explode(random).alias("string"), F.lit(True).alias("random")).unionByName(
-        chosen.select(F.explode(F.slice(words, 1, 50)).alias("string"), F.lit(False).alias("random")))
+        chosen.select(F.explode(words).alias("string"), F.lit(False).alias("random")))
 
 
 def train(labelled: DataFrame) -> list[float]:
@@ -95,68 +121,45 @@ def train(labelled: DataFrame) -> list[float]:
     return [round(math.log(chance(True, p) / chance(False, p)), 4) for p in range(128 * 128)]
 
 
-def _uncovered(span: Column, fixed: Column) -> Column:
-    """The stretches of ``span`` that no span of ``fixed`` covers. ``fixed`` is in order of start."""
-
-    def stretch(start: Column, end: Column) -> Column:
-        return F.array(F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"),
-                                span["kind"].alias("kind"))).cast(SPAN)
-
-    def walk(state: Column, cover: Column) -> Column:
-        more = F.concat(state["found"], stretch(state["at"], cover["start"]))
-        return F.struct(F.greatest(state["at"], cover["end"]).alias("at"),
-                        F.when(cover["start"] > state["at"], more).otherwise(state["found"]).cast(SPAN).alias("found"))
-
-    def close(state: Column) -> Column:
-        return F.when(state["at"] < span["end"], F.concat(state["found"], stretch(state["at"], span["end"]))).otherwise(
-            state["found"])
-
-    touching = F.filter(fixed, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-    begin = F.struct(span["start"].alias("at"), F.array().cast(SPAN).alias("found"))
-    return F.aggregate(touching, begin, walk, close)
-
-
-def find_secrets(df: DataFrame, ratios: list[float], text: str = "text", margin: float = 12.0) -> DataFrame:
-    """Add ``secrets``, the spans of each text's secrets by start, then kind.
+def find_secrets(
+    df: DataFrame, ratios: list[float], text: str = "text", margin: float = 12.0, mark: str = "[SECRET]"
+) -> DataFrame:
+    """Add ``secrets``, the spans of each text's secrets by start, then kind, and ``redacted``.
 
     A span has ``start``, ``end`` (exclusive, in code points), ``kind`` and the ``rank`` of its kind. Of
-    a long string that patterns cover in part, each other stretch is judged by itself. A null or empty text has none. An input
-    column ``secrets`` is replaced.
+    a long string that patterns cover in part, each other stretch is judged by itself. ``redacted`` is the text
+    with ``mark`` for each stretch of secrets. A null or empty text has none and stays as it is. Input
+    columns named like an added one are replaced. The work is in proportion to the text.
     """
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    fixed = F.concat(*(
-        _spans(whole, kind, rank, pattern, group, least, SIGNS[kind])
-        for rank, (kind, pattern, group, least) in enumerate(PATTERNS)))
+    none = F.array().cast(SPAN)
+    found, names = df.withColumn("__left", whole), []
+    for rank, (kind, pattern, group, least) in enumerate(PATTERNS):
+        def long_enough(match: Column, size: Column, least: int = least) -> Column:
+            return size >= least
+
+        signed = F.regexp_like(whole, F.lit(SIGNS[kind]))
+        names.append(f"__{kind}")
+        # Positions come from the text itself; what earlier patterns cover is covered already.
+        found = found.withColumn(names[-1], F.when(signed, _spans(_search(whole, pattern, group), kind, rank, long_enough)).otherwise(none))
+        found = found.withColumn("__left", F.when(
+            signed, _covered(_search(F.col("__left"), pattern, group), long_enough)).otherwise(F.col("__left")))
+
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    strings = _spans(whole, RANDOM, len(PATTERNS), CANDIDATE, 0, 20, CANDIDATE)
 
-    def secret(span: Column) -> Column:
-        string = F.substring(whole, span["start"] + 1, span["end"] - span["start"])
-        ratio = F.aggregate(_characters(string), F.lit(0.0), lambda total, pair: total + F.element_at(table, pair + 1))
-        return ratio > margin
+    def secret(match: Column, size: Column) -> Column:
+        return F.aggregate(_characters(match), F.lit(0.0), lambda total, pair: total + F.element_at(table, pair + 1)) > margin
 
-    found = df.withColumn("__fixed", F.array_sort(fixed)).withColumn("__strings", strings).withColumn(
-        "__strings", F.flatten(F.transform("__strings", lambda span: _uncovered(span, F.col("__fixed")))))
-    return found.withColumn(
-        "secrets", F.array_sort(F.concat("__fixed", F.filter("__strings", secret)))).drop("__fixed", "__strings")
+    strings = _search(F.col("__left"), CANDIDATE)
+    likely = F.regexp_like("__left", F.lit(CANDIDATE))
+    found = found.withColumn("__random", F.when(likely, _spans(strings, RANDOM, len(PATTERNS), secret)).otherwise(none))
+    hidden = F.when(F.size("__random") > 0, _covered(strings, secret)).otherwise(F.col("__left"))
+    return found.withColumns({
+        "secrets": F.array_sort(F.concat(*names, "__random")),
+        "redacted": F.when(F.col(f"`{text}`").isNotNull(), F.regexp_replace(hidden, f"{COVERED}+", mark)),
+    }).drop("__left", "__random", *names)
 
 
 def written(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
-def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with each stretch covered by spans replaced by ``mark``. ``spans`` are in order of start."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def walk(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        more = F.concat(state["parts"], F.array(gap, F.lit(mark)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], more).otherwise(state["parts"]).alias("parts"))
-
-    def close(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, walk, close)).otherwise(text)
