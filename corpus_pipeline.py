@@ -51,7 +51,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a mark in place of each secret."""
     found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_strings(docs)))
-    return _with_text(docs, found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets"))), "text")
+    return _with_text(docs, found, "redacted")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
