@@ -83,8 +83,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 1024, one row per piece."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+    return packing.pack_texts(docs, tokenizer_file("byte_bpe_50k.json"), ids=False).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
