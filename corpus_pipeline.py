@@ -56,8 +56,7 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents with their token ids and their places in sequences."""
-    pieces = packing.token_pieces(docs.select("doc_id", "text"), queries.tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack_pieces(pieces)
+    return packing.pack_texts(docs.select("doc_id", "text"), queries.tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
