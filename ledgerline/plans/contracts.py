@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timecols import epoch_to_date
+from ledgerline.operators.dependencies import discover_rules
 from ledgerline.operators.profiling import (
     cleaning_outcome_counts as _outcomes,
 )
@@ -200,6 +201,12 @@ def raw_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_csv_types(_raw(spark, data_dir))
 
 
+def discovered_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of ``txn_raw`` that determine others with few exceptions, as proposals for new contract rules."""
+    found = discover_rules(_raw(spark, data_dir))
+    return spark.createDataFrame(found, "determinants array<string>, dependent string, exceptions long, groups long")
+
+
 def broken_patterns(rules_df: DataFrame) -> list[str]:
     """The rule table's regexes that Java, which runs the rules, does not compile."""
     rows = rules_df.where(F.col("regex").isNotNull()).select("regex").distinct().limit(MAX_RULES + 1).collect()

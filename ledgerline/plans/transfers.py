@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cycles import timed_cycles
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.files import read_table
 
 HOUR_SECONDS = 3600
 HOUR_MICROS = HOUR_SECONDS * 1_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 WEEK_MICROS = 7 * 24 * HOUR_SECONDS * 1_000_000
 
 
@@ -97,7 +99,7 @@ def sender_sessions(feed: DataFrame, pause: int = HOUR_MICROS) -> DataFrame:
     """
     us = F.unix_micros("sent_at")
     sent = single_transfers(feed.where("sent_at IS NOT NULL AND sending_address IS NOT NULL")).select(
-        F.col("sending_address").alias("sender"), us.alias("start"), us.alias("end"), F.floor(us / (24 * HOUR_MICROS)).alias("day"))
+        F.col("sending_address").alias("sender"), us.alias("start"), us.alias("end"), F.floor(us / DAY_MICROS).alias("day"))
 
     def joined(runs: DataFrame, keys: list[str]) -> DataFrame:
         order = Window.partitionBy(*keys).orderBy("start", "end")
@@ -133,6 +135,37 @@ def overlapping_sessions(sessions: DataFrame, bucket: int = HOUR_MICROS) -> Data
         F.timestamp_micros("x_start").alias("overlap_start"), F.timestamp_micros(F.least("end", "x_end")).alias("overlap_end"))
 
 
+def tainted_transfers(feed: DataFrame, within: int = DAY_MICROS, most_steps: int = 10_000) -> DataFrame:
+    """Transfers that pass scam money on, with ``steps``: 0 for the scam itself, then one more for each hand.
+
+    A transfer passes on what its sender received before it, at most ``within`` microseconds earlier. Each round
+    finds the next hand. Of the tainted transfers that an address receives, the first and the last in each
+    slice of time decide for all that it sends, so a busy address costs two rows per slice.
+    """
+    checkpoint_root(feed.sparkSession)
+    us = F.unix_micros("sent_at")
+    single = single_transfers(feed.where("sent_at IS NOT NULL"))
+    scam = F.col("transaction_type").isin("scam", "phishing")
+    now = single.select("transfer_id", "sending_address", "receiving_address", us.alias("us"), F.floor(us / within).alias("slice"),
+                        F.when(scam, 0).alias("steps")).checkpoint()
+    for step in range(1, most_steps):
+        received = now.where((F.col("steps") == step - 1) & F.col("receiving_address").isNotNull()).groupBy(
+            F.col("receiving_address").alias("by"), F.col("slice").alias("slot")).agg(F.min("us").alias("first"), F.max("us").alias("last"))
+        none = F.lit(None).cast("long")
+        # What came in the same slice counts from the first on; what came in the one before, while the last is near enough.
+        reach = received.select("by", "slot", "first", none.alias("last")).union(
+            received.select("by", F.col("slot") + 1, none, "last")).groupBy("by", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        passed = (F.col("us") > F.col("first")) | (F.col("us") <= F.col("last") + within)
+        now = now.join(reach, (F.col("sending_address") == F.col("by")) & (F.col("slice") == F.col("slot")), "left").withColumn(
+            "steps", F.coalesce("steps", F.when(passed, step))).drop(*reach.columns).checkpoint()
+        if now.where(F.col("steps") == step).isEmpty():
+            break
+    else:
+        raise RuntimeError(f"scam money went on for over {most_steps} hands")
+    return single.join(now.where("steps IS NOT NULL").select("transfer_id", "steps"), "transfer_id").select(
+        "transfer_id", "sent_at", "sending_address", "receiving_address", "transaction_type", "amount_cents", "steps")
+
+
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds that the receiver sends back within a week, a sign of wash trading or laundering."""
     return round_trips(read_table(spark, data_dir, "transfer_feed"))
@@ -143,6 +176,11 @@ def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_cycles(read_table(spark, data_dir, "transfer_feed"))
 
 
+def scam_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer of ``transfer_feed`` that passes scam money on within a day, through any number of addresses."""
+    return tainted_transfers(read_table(spark, data_dir, "transfer_feed"))
+
+
 def sender_session_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders of ``transfer_feed`` that are active at the same times."""
     return overlapping_sessions(sender_sessions(read_table(spark, data_dir, "transfer_feed")))

@@ -423,6 +423,41 @@ def read_changed_silver(spark: SparkSession, out_dir: str, base: DataFrame) -> D
     return merge_changes(base, current)
 
 
+# Orphan changes -------------------------------------------------------------------------------
+
+
+def start_orphan_changes(
+    spark: SparkSession, landing_dir: str, changes_dir: str, out_dir: str, checkpoint_dir: str,
+    files_per_batch: int | None = None, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Follow which changes of the source still lack their transaction.
+
+    Both streams meet in one state per txn_id: whether a row of it has landed, and its changes, copies once.
+    A transaction can land at any time before or after its changes, so nothing expires. Each batch appends
+    the transactions with changes that it touched to a change log; :func:`read_orphan_changes` gives
+    what is missing at that moment.
+    """
+    landed = landed_stream(spark, landing_dir, files_per_batch).select(
+        "txn_id", F.lit(True).alias("landed"), F.lit(None).cast("struct<change_id:bigint,op:string,changed_at:timestamp>").alias("change"))
+    feed = landed_stream(spark, changes_dir, files_per_batch, schema=CHANGE_SCHEMA).withColumn("op", normalize_op("op"))
+    changed = feed.where(F.col("op").isNotNull()).select(
+        "txn_id", F.lit(False).alias("landed"), F.struct("change_id", "op", "changed_at").alias("change"))
+    running = landed.unionByName(changed).groupBy("txn_id").agg(
+        F.max("landed").alias("landed"), F.collect_set("change").alias("changes"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch.where(F.size("changes") > 0), out_dir, batch_id)
+
+    writer = running.writeStream.outputMode("update").foreachBatch(publish)
+    return _start(writer, checkpoint_dir, trigger)
+
+
+def read_orphan_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The changes whose transaction has not landed so far: ``change_id, txn_id, op, changed_at``."""
+    newest = spark.read.parquet(f"{out_dir}/log").groupBy("txn_id").agg(F.max_by(F.struct("landed", "changes"), "batch").alias("now"))
+    return newest.where("NOT now.landed").select("txn_id", F.inline("now.changes")).select("change_id", "txn_id", "op", "changed_at")
+
+
 __all__ = [
     "AVAILABLE_NOW",
     "CHANGE_SCHEMA",
@@ -431,6 +466,7 @@ __all__ = [
     "read_changes",
     "read_first_deliveries",
     "read_latest_sales",
+    "read_orphan_changes",
     "read_routed",
     "read_top_latest_sales",
     "read_snapshot",
@@ -439,6 +475,7 @@ __all__ = [
     "start_contract_metrics",
     "start_dedupe",
     "start_latest_sale_per_address",
+    "start_orphan_changes",
     "start_quarantine",
     "start_risk_by_region",
     "start_silver_ingest",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import defaultdict
 
 import duckdb
 import pytest
@@ -43,6 +44,44 @@ def test_cycles_through_a_hub_and_among_few(spark):
     assert transfers.money_cycles(feed.limit(0)).count() == 0
 
 
+def traced(rows):
+    """Steps of tainted transfers by going through them hand by hand."""
+    rows = {r.transfer_id: r for r in rows if r.sent_at}
+    steps, last = {i: 0 for i, r in rows.items() if r.transaction_type in ("scam", "phishing")}, 0
+    while any(s == last for s in steps.values()):
+        received = defaultdict(list)
+        for i, s in steps.items():
+            if s == last:
+                received[rows[i].receiving_address].append(rows[i].sent_at)
+        received.pop(None, None)
+        last += 1
+        for i, r in rows.items():
+            if i not in steps and any(dt.timedelta(0) < r.sent_at - at <= dt.timedelta(days=1) for at in received.get(r.sending_address, ())):
+                steps[i] = last
+    return steps
+
+
+def test_scam_money_is_traced_hand_by_hand(spark, sf_dir):
+    feed = spark.read.parquet(f"{sf_dir}/transfer_feed.parquet")
+    got = transfers.scam_funds_trace(spark, sf_dir).collect()
+    want = traced(feed.collect())
+    assert len(got) == len(want) and {r.transfer_id: r.steps for r in got} == want and max(want.values()) > 1
+
+
+def test_scam_money_passes_at_most_a_day_later(spark):
+    """Made-up transfers: one exactly a day later, one just after, one at the same moment, one to oneself, a long chain."""
+    day, start = 86400, dt.datetime(2024, 1, 1, 7)
+    rows = [(0, "x", "a", "scam"), (day, "a", "b", "sale"), (day + 1, "a", "c", "sale"), (0, "a", "d", "sale"), (5, "a", "a", "sale"),
+            (2 * day, "b", None, "sale"), (2 * day, None, "e", "phishing"), (2 * day + 9, "e", "e", None), (None, "e", "f", "scam")]
+    rows += [(3 * day + i * 80_000, f"n{i}", f"n{i + 1}", "scam" if i == 0 else "sale") for i in range(25)]
+    data = [(i, None if s is None else start + dt.timedelta(seconds=s), a, b, kind, 1) for i, (s, a, b, kind) in enumerate(rows)]
+    feed = spark.createDataFrame([*data, data[0]], "transfer_id long, sent_at timestamp, sending_address string, receiving_address string, "
+                                                   "transaction_type string, amount_cents long").cache()
+    got = {r.transfer_id: r.steps for r in transfers.tainted_transfers(feed).collect()}
+    assert got == traced(feed.collect()) and got[1] == 1 and got[2] == 2 and 3 not in got and got[33] == 24
+    assert transfers.tainted_transfers(feed.limit(0)).count() == 0
+
+
 def test_sessions_meet_once_across_midnight(spark):
     """Made-up times in minutes: pauses of exactly an hour, equal starts, touching ends and single transfers."""
     times = {"a": [0, 60, 120, 1430, 1450, 3000, 3059], "b": [0, 30, 120, 200], "c": [200, 230], "d": [1440, 1440, 1441], "e": [3010], "f": [1380, 1500]}
