@@ -41,7 +41,7 @@ def fold_case(c: str | Column) -> Column:
 def is_missing(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """True for null, or for text equal to one of ``tokens`` in any letter case (no trimming)."""
     text = _col(c).cast("string")
-    return text.isNull() | F.lower(text).isin(*[t.lower() for t in tokens])
+    return text.isNull() | fold_case(text).isin(*[t.lower() for t in tokens])
 
 
 def fill_missing(c: str | Column, fill: str = "0", tokens: Iterable[str] = MISSING_TOKENS) -> Column:

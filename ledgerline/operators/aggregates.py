@@ -42,10 +42,10 @@ def mean_of_sum(total: str, count: str) -> Column:
     """The mean rounded half-up to 8 places, from a ``decimal(38,4)`` sum and the number of values; null for none.
 
     For sums kept apart from their rows. The division leaves no remainder, so nothing is rounded
-    twice. Sums may have up to 24 digits before the point.
+    twice. Sums of over 24 digits before the point give null.
     """
     n = F.col(count).cast("decimal(18,0)")
-    twice = F.abs(F.col(total).cast("decimal(28,4)") * F.lit(200_000_000).cast("decimal(9,0)")).cast("decimal(38,0)") + n
+    twice = F.abs(F.col(total).try_cast("decimal(28,4)") * F.lit(200_000_000).cast("decimal(9,0)")).cast("decimal(38,0)") + n
     units = ((twice - twice % (2 * n)) / (2 * n)).cast("decimal(28,0)")
     mean = (units * F.lit("0.00000001").cast("decimal(8,8)")).cast(MEAN_TYPE)
     return F.when(F.col(count) > 0, F.when(F.col(total) < 0, -mean).otherwise(mean))

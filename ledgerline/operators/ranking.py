@@ -111,12 +111,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str | None = Non
     return best.withColumn(name, F.row_number().over(w))
 
 
-def sort_desc(df: DataFrame, value: str | Column, tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Global descending sort on ``value`` with nulls last, ties by ``tiebreak`` ascending."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.orderBy(v.desc_nulls_last(), *[F.col(t).asc_nulls_last() for t in tiebreak])
-
-
 def preview_rows(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
     """The first ``n`` rows in ``order``: each partition keeps its own ``n`` best, one task merges."""
     return df.orderBy(*_cols(order)).limit(n)

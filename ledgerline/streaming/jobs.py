@@ -160,18 +160,19 @@ def start_risk_by_region(
 
 def start_windowed_risk(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-    window: str = "1 hour", watermark: str = "2 days",
+    window: str = "1 hour", watermark: str = "2 days", most_ahead: str = "1 day",
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Event-time windows of mean risk per region, appended once the watermark closes them.
 
     Rows whose event time is older than the watermark when they land are left out, which is
-    what lets state for closed windows be dropped.
+    what lets state for closed windows be dropped. Rows dated over ``most_ahead`` after they landed are
+    left out as well: one of them would close the windows of all rows to come.
     """
     stream = landed_stream(spark, landing_dir, files_per_batch).withColumns({
         "event_time": epoch_to_event_time("timestamp"),
         "__risk": clean_measure("risk_score"),
-    }).where(F.col("event_time").isNotNull())
+    }).where(F.col("event_time") <= F.col("landed_at") + F.expr(f"INTERVAL {most_ahead}"))
     windows = (
         stream.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", window).alias("w"), "location_region")
