@@ -15,11 +15,11 @@ connected are not compared again, which keeps large families of copies cheap.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrow import with_computed
@@ -244,6 +244,12 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return found.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
 
 
+def clear(spark: SparkSession, folder: str, tables: Sequence[str]) -> None:
+    """Remove tables that this run has written to ``folder`` and no longer reads."""
+    for path in (spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{t}") for t in tables):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def link_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id`` for every row of ``df``.
 
@@ -279,6 +285,8 @@ def link_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
 
     edges = near.union(rest).distinct()
     linked = connected_components(firsts.select(F.col("first").alias("node")), edges)
+    # The components are stored by now, and the result reads them, the rows and the points.
+    clear(spark, folder, ("holders", "dealt", "wanted", "sets", "near", "families", "rest"))
     groups = firsts.join(linked, F.col("first") == F.col("node")).select("same", "component")
     return rows.join(groups, "same", "left").select(
         F.col("id").alias(key), "n_shingles",

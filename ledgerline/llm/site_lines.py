@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.overlap_join import link_copies
+from ledgerline.llm.overlap_join import clear, link_copies
 from ledgerline.session import work_dir
 
 BLANKS = " \t\r\x0b\x0c"
@@ -61,6 +61,7 @@ def common_lines(df: DataFrame, site: str, text: str, most_share: float, least_p
     counts = held.join(families, "__page").groupBy("__site", "__line").agg(
         F.count_distinct("component_id").alias("__holding"))
     counts.join(by_page, ["__site", "__line"]).where(often).select("__site", "__line").write.parquet(f"{folder}/common")
+    clear(spark, folder, ("by-page", "holders"))
     return spark.read.parquet(f"{folder}/common")
 
 
