@@ -8,7 +8,8 @@ folder per run under each table, so a run that is interrupted leaves nothing tha
   hold what the row replaced; rows that nothing replaced are the current Silver.
 - ``region_sums``: sums and counts per region. Each run adds what its rows are and takes off what they
   replaced, so the Gold risk table needs no pass over Silver.
-- ``latest_sales``: each address's latest sale, looked up again only for addresses that the run touched.
+- ``latest_sales``: each address's latest sale, looked up again only for addresses whose latest sale the run
+  replaced.
 - ``quarantined_rows``, ``quarantined_changes``, ``quality_report``, ``gold_risk_by_region`` and
   ``gold_top_latest_sales``: the results of the run.
 - ``runs``: written last; a month with a row here is done.
@@ -30,17 +31,19 @@ from ledgerline.operators.changes import latest_changes, normalize_op
 from ledgerline.operators.dedupe import first_delivery
 from ledgerline.plans.changes import CHANGED_FIELDS
 from ledgerline.plans.contracts import RAW_SUITE
-from ledgerline.plans.gold import latest_sales, write_gold_top_sales
+from ledgerline.plans.gold import SALE, latest_sales, write_gold_top_sales
 from ledgerline.plans.silver import MEASURES, clean_to_silver
 from ledgerline.quality import contract as qc
 from ledgerline.quality.rules import Rule, suite_from_table
-from ledgerline.session import work_dir
+from ledgerline.session import checkpoint_root, work_dir
 from ledgerline.sources.files import RAW_SCHEMA, read_parquet_optional, read_table, write_ordered, write_parquet
 
 #: Columns that only a delivered row fills; changes of the source leave them as they are.
 DELIVERED = [f.name for f in RAW_SCHEMA if f.name not in ("txn_id", *CHANGED_FIELDS)]
 COLUMNS = ["txn_id", *CHANGED_FIELDS, *DELIVERED]
 BEFORE = ["location_region", "risk_score", "receiving_address"]
+#: Up to so many keys are sent to the rows they look up, so that those stay where they are.
+SENT = 2_000_000
 
 
 def _type(name: str) -> T.DataType:
@@ -91,10 +94,18 @@ def current_versions(spark: SparkSession, store: str, runs: Sequence[dt.date]) -
     return versions.join(replaced, ["txn_id", "run"], "left_anti")
 
 
+def _sent(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= SENT else keys
+
+
+def _live(versions: DataFrame) -> DataFrame:
+    live = versions.where("NOT deleted").select(COLUMNS)
+    return live.withColumns({"transaction_date": epoch_to_date("timestamp"), "transaction_time": epoch_to_time("timestamp")})
+
+
 def current_silver(spark: SparkSession, store: str, runs: Sequence[dt.date]) -> DataFrame:
     """Silver as it stood after the last of these runs, the first to any later one."""
-    live = current_versions(spark, store, runs).where("NOT deleted").select(COLUMNS)
-    return live.withColumns({"transaction_date": epoch_to_date("timestamp"), "transaction_time": epoch_to_time("timestamp")})
+    return _live(current_versions(spark, store, runs))
 
 
 def changed_versions(old: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -123,6 +134,38 @@ def changed_versions(old: DataFrame, arrived: DataFrame) -> DataFrame:
         F.col("old.run").alias("before_run"))
 
 
+def month_versions(spark: SparkSession, store: str, done: Sequence[dt.date], arrived: DataFrame) -> DataFrame:
+    """The new versions after a month's input, see :func:`changed_versions`.
+
+    Few transactions of a month were known before. They are found by their ids alone, so that neither the rest
+    of Silver nor the rest of the month's rows are moved.
+    """
+    if not done:
+        return changed_versions(current_versions(spark, store, done).limit(0), arrived)
+    versions = _read(spark, store, "silver", done)
+    seen = versions.select("txn_id", "run").join(arrived.select("txn_id"), "txn_id", "left_semi")
+    known = _sent(seen.groupBy("txn_id").agg(F.max("run").alias("run")).checkpoint())
+    old = versions.join(known, ["txn_id", "run"], "left_semi")
+    again = changed_versions(old, arrived.join(known, "txn_id", "left_semi"))
+    return again.union(changed_versions(old.limit(0), arrived.join(known, "txn_id", "left_anti")))
+
+
+def month_latest_sales(spark: SparkSession, store: str, done: Sequence[dt.date], month: dt.date) -> DataFrame:
+    """Each address's latest sale after the run of ``month``, whose Silver is stored."""
+    news = _read(spark, store, "silver", [month])
+    sales = _live(news)
+    if done:
+        before = _read(spark, store, "latest_sales", done[-1:]).drop("run")
+        replaced = _sent(news.where("before_run IS NOT NULL").select("txn_id"))
+        lost = before.join(replaced, "txn_id", "left_semi").select(F.col("receiving_address").alias("lost"))
+        same = F.col("receiving_address").eqNullSafe(F.col("lost"))
+        past = _read(spark, store, "silver", done).where(F.col("transaction_type") == SALE).join(_sent(lost.checkpoint()), same, "left_semi")
+        gone = _read(spark, store, "silver", [*done, month]).where("before_run IS NOT NULL").select("txn_id", F.col("before_run").alias("run"))
+        others = _live(past.join(_sent(gone), ["txn_id", "run"], "left_anti"))
+        sales = sales.unionByName(before.join(replaced, "txn_id", "left_anti")).unionByName(others)
+    return latest_sales(sales)
+
+
 def region_sums(previous: DataFrame | None, news: DataFrame) -> DataFrame:
     """Sum and number of risk scores, and rows, per region: ``previous`` with ``news`` in place of what they replace."""
     def signed(region: str, risk: str, sign: int) -> list[Column]:
@@ -145,6 +188,7 @@ def run_month(spark: SparkSession, store: str, raw: DataFrame, changes: DataFram
     rules they broke and have no other effect. Months must come in order: a month before a finished one
     raises ``ValueError``. A run that broke off is simply repeated.
     """
+    checkpoint_root(spark)
     done = finished_runs(spark, store)
     if month in done:
         return False
@@ -169,9 +213,7 @@ def run_month(spark: SparkSession, store: str, raw: DataFrame, changes: DataFram
     write_parquet(good.join(winners, "txn_id", "full_outer"), target("arrived"))
     arrived = spark.read.parquet(target("arrived"))
 
-    # The ids alone go to the scan of Silver first, so that few of its rows are moved.
-    old = current_versions(spark, store, done).join(arrived.select("txn_id"), "txn_id", "left_semi")
-    write_parquet(changed_versions(old, arrived), target("silver"))
+    write_parquet(month_versions(spark, store, done, arrived), target("silver"))
     news = _read(spark, store, "silver", [month])
 
     previous = _read(spark, store, "region_sums", done[-1:]) if done else None
@@ -181,14 +223,7 @@ def run_month(spark: SparkSession, store: str, raw: DataFrame, changes: DataFram
         "location_region", mean.cast(STORED_TYPE).alias("avg_risk_score"), "rows", mean.alias("__mean8"))
     write_ordered(gold, target("gold_risk_by_region"), [F.desc_nulls_last("__mean8"), F.asc_nulls_last("location_region")], drop=["__mean8"])
 
-    touched = news.select("receiving_address").union(news.select("before.receiving_address")).distinct().select(
-        F.col("receiving_address").alias("touched"))
-    same = F.col("receiving_address").eqNullSafe(F.col("touched"))
-    sales = latest_sales(current_silver(spark, store, [*done, month]).join(touched, same, "left_semi"))
-    if done:
-        kept = _read(spark, store, "latest_sales", done[-1:]).drop("run").join(touched, same, "left_anti")
-        sales = kept.unionByName(sales)
-    write_parquet(sales, target("latest_sales"))
+    write_parquet(month_latest_sales(spark, store, done, month), target("latest_sales"))
     write_gold_top_sales(spark.read.parquet(target("latest_sales")), target("gold_top_latest_sales"))
     write_parquet(spark.range(1).select(F.current_timestamp().alias("finished_at")), target("runs"), files=1)
     return True
