@@ -8,7 +8,8 @@ address touching a large share of the rows costs a partial aggregate, not a gian
 PageRank is power iteration: each step joins ranks to weighted out-edges and sums the
 contributions per target with partial aggregation. Both loops cut their lineage with reliable
 checkpoints in the session's shared checkpoint folder, so a lost executor recomputes at most one
-step and the plan stays small.
+step and the plan stays small. They run on numbers in place of node names, which would otherwise be
+most of what every round moves.
 """
 
 from __future__ import annotations
@@ -35,6 +36,21 @@ def nodes_of(df: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
+def numbered_nodes(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` once, with a whole number ``id`` that rises with its name."""
+    checkpoint_root(nodes.sparkSession)
+    # Stored, so that a repeated task cannot number the nodes differently.
+    return nodes.select("node").distinct().orderBy("node").select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
+
+
+def _by_number(edges: DataFrame, names: DataFrame, *ends: str) -> DataFrame:
+    """``edges`` with the ids of ``names`` in place of the node names in the columns ``ends``."""
+    for end in ends:
+        ids = names.select(F.col("node").alias(end), F.col("id").alias("__id"))
+        edges = edges.join(ids, end).drop(end).withColumnRenamed("__id", end)
+    return edges
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     # Link every larger neighbour of u to the smallest node of u's closed neighbourhood.
     sym = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
@@ -60,10 +76,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``hi > lo``. Returns ``node, component``.
+    ``nodes`` has a column ``node`` with both ends of every edge; ``edges`` has ``hi > lo``. Returns
+    ``node, component``.
     """
-    checkpoint_root(edges.sparkSession)
-    current = edges.checkpoint()
+    names = numbered_nodes(nodes)
+    current = _by_number(edges, names, "hi", "lo").select("hi", "lo").checkpoint()
     size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
@@ -77,10 +94,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # At convergence every edge links a node to its component's smallest node.
     label = current.groupBy("hi").agg(F.min("lo").alias("component"))
-    return (
-        nodes.join(label, nodes["node"] == label["hi"], "left")
-        .select("node", F.coalesce("component", "node").alias("component"))
-    )
+    labels = names.join(label, names["id"] == label["hi"], "left").select("node", F.coalesce("component", "id").alias("component"))
+    smallest = names.select(F.col("id").alias("component"), F.col("node").alias("name"))
+    return labels.join(smallest, "component").select("node", F.col("name").alias("component"))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
@@ -101,7 +117,7 @@ def pagerank(
 ) -> DataFrame:
     """Stationary PageRank over weighted directed edges.
 
-    ``nodes`` has ``node``; ``edges`` has ``src, dst, weight``. Each node passes ``damping`` of its
+    ``nodes`` has ``node``, with both ends of every edge; ``edges`` has ``src, dst, weight``. Each node passes ``damping`` of its
     rank along out-edges in proportion to weight; nodes without out-edges spread theirs evenly
     over all nodes; every node also gets ``(1 - damping) / N``. Returns ``node, rank`` with ranks
     summing to 1.
@@ -116,35 +132,35 @@ def pagerank(
     Edge weights are normalised once and stored; each step joins the vector to the out-edges
     and sums contributions per target with partial aggregation before the shuffle.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
+    names = numbered_nodes(nodes)
+    n = names.count()
+    if n == 0:
+        return names.select("node", F.lit(None).cast("double").alias("rank"))
+    numbered = _by_number(edges, names, "src", "dst").checkpoint()
+    out_w = numbered.groupBy("src").agg(F.sum("weight").alias("__out"))
     flow = (
-        edges.join(out_w, "src")
+        numbered.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("__out")).alias("p"))
         .checkpoint()
     )
-    base = nodes.select("node").distinct().checkpoint()
-    n = base.count()
-    if n == 0:
-        return base.select("node", F.lit(None).cast("double").alias("rank"))
+    base = names.select("id")
     teleport = (1.0 - damping) / n
 
     def step(x: DataFrame) -> DataFrame:
         contrib = (
-            flow.join(x.select(F.col("node").alias("src"), "x"), "src")
+            flow.join(x.select(F.col("id").alias("src"), "x"), "src")
             .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("c"))
         )
-        return base.join(contrib, base["node"] == contrib["dst"], "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
+        return base.join(contrib, base["id"] == contrib["dst"], "left").select(
+            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
 
     x = base.withColumn("x", F.lit(1.0 / n))
     done = 0
     while done < max_iter:
         for _ in range(steps_per_job - 1):
             x = step(x)
-        prev = x.select("node", F.col("x").alias("prev"))
-        last = step(x).join(prev, "node")
+        prev = x.select("id", F.col("x").alias("prev"))
+        last = step(x).join(prev, "id")
         obs = Observation()
         x = last.observe(
             obs,
@@ -161,4 +177,4 @@ def pagerank(
     else:
         raise RuntimeError(f"ranks did not converge in {max_iter} steps")
     total = x.agg(F.sum("x")).collect()[0][0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    return names.join(x, "id").select("node", (F.col("x") / F.lit(total)).alias("rank"))
