@@ -114,3 +114,19 @@ def test_mean_of_a_sum_rounds_once(spark):
     got = [r[0] for r in df.select(mean_of_sum("t", "n")).collect()]
     want = ["3.33333333", "-3.33333333", "0.00000001", "-0.00000001", "0", None, "99999999999999999999.9999"]
     assert got == [w and Decimal(w) for w in want]
+
+
+def test_a_run_moves_only_transactions_known_before(spark, tables, tmp_path):
+    raw, changes, _ = tables
+    store, january, february = str(tmp_path), dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    for month in (january, february):
+        monthly.run_month(spark, store, raw, changes, [], month)
+    arrived = spark.read.parquet(f"{store}/arrived/run={february}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = monthly.month_versions(spark, store, [january], arrived)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Known transactions meet their old versions; all others pass without a shuffle.
+    assert plan.count("Exchange hashpartitioning") == 2
