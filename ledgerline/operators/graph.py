@@ -14,7 +14,7 @@ most of what every round moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
@@ -125,12 +125,11 @@ def pagerank(
     With uniform teleport and uniform spreading of dangling rank, the PageRank vector is the
     normalised solution of ``x = damping * P^T x + (1 - damping) / N`` in which nodes without
     out-edges pass nothing (Langville and Meyer, "Deeper Inside PageRank", 2004). That iteration
-    needs no global sum per step, so ``steps_per_job`` steps run as one plan between
-    checkpoints; the L1 change of the normalised vector over the last step decides when to stop
-    (below ``tol``).
+    needs no global sum per step, so ``steps_per_job`` steps run as one plan between checkpoints.
 
-    Edge weights are normalised once and stored; each step joins the vector to the out-edges
-    and sums contributions per target with partial aggregation before the shuffle.
+    Nodes that nobody sends to keep their first value, and nodes without out-edges feed no other. The
+    steps therefore run over the nodes between them alone, until the L1 change from one checkpoint to the next
+    is below ``tol`` of all rank, and one last step over all edges gives the ranks of all nodes.
     """
     names = numbered_nodes(nodes)
     n = names.count()
@@ -143,38 +142,36 @@ def pagerank(
         .select("src", "dst", (F.col("weight") / F.col("__out")).alias("p"))
         .checkpoint()
     )
-    base = names.select("id")
     teleport = (1.0 - damping) / n
+    between = flow.select(F.col("src").alias("id")).distinct().join(flow.select(F.col("dst").alias("id")).distinct(), "id").checkpoint()
+
+    def received(edges: DataFrame, x: Column) -> DataFrame:
+        return edges.groupBy(F.col("dst").alias("id")).agg((F.lit(damping) * F.sum(x * F.col("p"))).alias("c"))
+
+    into = flow.join(between.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    sources = between.withColumnRenamed("id", "src")
+    inner = into.join(sources, "src", "left_semi").select("src", "dst", "p").checkpoint()
+    base = between.join(received(into.join(sources, "src", "left_anti"), F.lit(teleport)), "id", "left").select(
+        "id", (F.lit(teleport) + F.coalesce("c", F.lit(0.0))).alias("fixed")).checkpoint()
 
     def step(x: DataFrame) -> DataFrame:
-        contrib = (
-            flow.join(x.select(F.col("id").alias("src"), "x"), "src")
-            .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("c"))
-        )
-        return base.join(contrib, base["id"] == contrib["dst"], "left").select(
-            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
-
-    x = base.withColumn("x", F.lit(1.0 / n))
-    done = 0
-    while done < max_iter:
-        for _ in range(steps_per_job - 1):
-            x = step(x)
+        passed = received(inner.join(x.withColumnRenamed("id", "src"), "src"), F.col("x"))
+        return base.join(passed, "id", "left").select("id", (F.col("fixed") + F.coalesce("c", F.lit(0.0))).alias("x"))
+
+    x = base.select("id", F.lit(1.0 / n).alias("x"))
+    for _ in range(0, max_iter, steps_per_job):
         prev = x.select("id", F.col("x").alias("prev"))
-        last = step(x).join(prev, "id")
-        obs = Observation()
-        x = last.observe(
-            obs,
-            F.sum("x").alias("total"),
-            F.sum("prev").alias("prev_total"),
-        ).checkpoint()
-        totals = obs.get
-        done += steps_per_job
-        delta = x.agg(F.sum(F.abs(F.col("x") / F.lit(totals["total"])
-                                  - F.col("prev") / F.lit(totals["prev_total"])))).collect()[0][0]
-        x = x.drop("prev")
-        if delta < tol:
+        for _ in range(steps_per_job):
+            x = step(x)
+        x = x.checkpoint()
+        # Not part of the next plan: Spark's size estimate would square with every checkpoint.
+        delta = x.join(prev, "id").agg(F.sum(F.abs(F.col("x") - F.col("prev")))).collect()[0][0] or 0.0
+        # All nodes together hold at least what teleporting gives them.
+        if delta < tol * (1.0 - damping):
             break
     else:
         raise RuntimeError(f"ranks did not converge in {max_iter} steps")
-    total = x.agg(F.sum("x")).collect()[0][0]
-    return names.join(x, "id").select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    last = received(flow.join(x.withColumnRenamed("id", "src"), "src", "left"), F.coalesce("x", F.lit(teleport)))
+    ranks = names.join(last, "id", "left").select("node", (F.lit(teleport) + F.coalesce("c", F.lit(0.0))).alias("x")).checkpoint()
+    total = ranks.agg(F.sum("x")).collect()[0][0]
+    return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))

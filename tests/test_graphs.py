@@ -12,6 +12,7 @@ from ledgerline.operators.graph import (
     component_sizes,
     connected_components,
     nodes_of,
+    numbered_nodes,
     pagerank,
     undirected_edges,
 )
@@ -72,6 +73,12 @@ def test_components_match_union_find_on_table(spark, tiny_dir):
     assert got == _brute_components([p for p in rows if None not in p], nodes)
 
 
+def test_numbers_follow_the_order_of_names(spark):
+    names = ["b", "a", "ß", "é", "", "B", "b"]
+    rows = numbered_nodes(spark.createDataFrame([(n,) for n in names], "node string")).orderBy("id").collect()
+    assert [r.node for r in rows] == sorted(set(names))
+
+
 def test_pagerank_on_small_rows(spark):
     rows = [("a", "b"), ("a", "b"), ("b", "c"), ("c", "a"), ("d", "c"), ("e", None), ("c", "c")]
     df = spark.createDataFrame(rows, "sending_address string, receiving_address string")
