@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
+#: Edges per partition in the rounds of connected components, about. Every task writes files of its own.
+EDGES_PER_PART = 50_000
+
 
 def undirected_edges(df: DataFrame, a: str, b: str) -> DataFrame:
     """Distinct undirected edges ``(hi, lo)`` with ``hi > lo`` between non-null distinct nodes."""
@@ -51,26 +54,26 @@ def _by_number(edges: DataFrame, names: DataFrame, *ends: str) -> DataFrame:
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, parts: int) -> DataFrame:
     # Link every larger neighbour of u to the smallest node of u's closed neighbourhood.
     sym = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     # Stored, so that adaptive execution can split the join at a hub: it leaves joins alone that
     # take the partitioning of a grouping.
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).coalesce(parts).checkpoint()
     return (
         sym.where(F.col("v") > F.col("u")).join(low, "u")
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-        .distinct()
+        .coalesce(parts).distinct().coalesce(parts)
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, parts: int) -> DataFrame:
     # Link u and each of its smaller neighbours to the smallest of them.
     low = edges.groupBy("hi").agg(F.min("lo").alias("m"))
     moved = edges.join(low, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     keep = low.select(F.col("hi"), F.col("m").alias("lo"))
-    return moved.where(F.col("hi") != F.col("lo")).union(keep).distinct()
+    return moved.where(F.col("hi") != F.col("lo")).union(keep).coalesce(parts).distinct().coalesce(parts)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -82,8 +85,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     names = numbered_nodes(nodes)
     current = _by_number(edges, names, "hi", "lo").select("hi", "lo").checkpoint()
     size = current.count()
+    # No round adds edges, so this many partitions do for all. With one, all work would fall to a single task.
+    parts = max(2, -(-size // EDGES_PER_PART))
+    current = current.coalesce(parts)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = _small_star(_large_star(current, parts), parts).checkpoint()
         # Both edge sets are distinct, so equal sizes and no new edge mean no change.
         nxt_size = nxt.count()
         changed = nxt_size != size or not nxt.exceptAll(current).isEmpty()

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.cores import core_numbers
 from ledgerline.operators.graph import (
@@ -17,6 +18,8 @@ from ledgerline.operators.graph import (
     undirected_edges,
 )
 from ledgerline.plans import graphs
+from ledgerline.session import checkpoint_root
+from ledgerline.sources.files import folder_names
 
 
 def _brute_components(pairs, nodes):
@@ -142,3 +145,21 @@ def test_cores_of_dense_groups_and_chains(spark):
     assert got == {f"n{n}": k for n, k in peeled(edges).items()} | {"alone": 0}
     with pytest.raises(RuntimeError, match="settle"):
         core_numbers(nodes, df, steps_per_job=1, max_jobs=2)
+
+
+def test_rounds_over_small_graphs_write_few_files(spark):
+    root = checkpoint_root(spark)
+    before = set(folder_names(spark, root))
+    held = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        edges = spark.range(1, 200).select(F.col("id").alias("hi"), (F.col("id") - 1).alias("lo"))
+        labels = connected_components(spark.range(200).withColumnRenamed("id", "node"), edges)
+        assert labels.where("component = 0").count() == 200
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+    stored = [folder_names(spark, f"{root}/{d}") for d in set(folder_names(spark, root)) - before if d.startswith("rdd-")]
+    # The numbered nodes and the first edges come before the rounds.
+    assert len(stored) > 4 and sum(sum(n.startswith("part-") for n in names) > 2 for names in stored) <= 2
